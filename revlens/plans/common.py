@@ -61,3 +61,47 @@ enriched AS (
   LEFT JOIN addr_city ac ON ac.a = c.hotel_address
 )"""
 )
+
+
+def stratified_sample_sql(source: str, seed: int, p: str = "0.1") -> str:
+    """SQL selecting ``(review_id, stratum, selected)`` for every row of ``source``."""
+    return f"""(WITH src AS (SELECT review_id, reviewer_score FROM {source}),
+br AS (SELECT list_sort(list_distinct(quantile_cont(reviewer_score, [0.0, 0.25, 0.5, 0.75, 1.0]))) AS b FROM src),
+st AS (SELECT review_id, CAST(1 + (SELECT count(*) FROM (SELECT unnest(b[2:len(b) - 1]) AS x FROM br) i
+                                   WHERE src.reviewer_score > i.x) AS INTEGER) AS stratum
+       FROM src),
+rk AS (SELECT review_id, stratum,
+              row_number() OVER (PARTITION BY stratum ORDER BY md5('{seed}:' || CAST(review_id AS VARCHAR)), review_id) AS r,
+              count(*) OVER (PARTITION BY stratum) AS n
+       FROM st)
+SELECT review_id, stratum, r <= ceil({p} * n) AS selected FROM rk)"""
+
+
+# The split of clean reviews; follows CLEAN_CTE or ENRICHED_CTE in a WITH clause.
+SPLIT_BODY = f"""v AS {stratified_sample_sql('clean', 1)},
+rest AS (SELECT clean.* FROM clean JOIN v USING (review_id) WHERE NOT v.selected),
+t AS {stratified_sample_sql('rest', 2)},
+drawn AS (
+  SELECT review_id, 'validation' AS drawn_split FROM v WHERE selected
+  UNION ALL SELECT review_id, CASE WHEN selected THEN 'test' ELSE 'train' END FROM t
+),
+dk AS (SELECT d.review_id, d.drawn_split, c.hotel_name, c.total_number_of_reviews_reviewer_has_given AS act,
+              c.reviewer_nationality AS nat
+       FROM drawn d JOIN clean c USING (review_id)),
+tr AS (SELECT * FROM dk WHERE drawn_split = 'train'),
+flags AS (
+  SELECT dk.review_id, dk.drawn_split,
+         dk.drawn_split <> 'train' AND NOT EXISTS (SELECT 1 FROM tr WHERE tr.hotel_name IS NOT DISTINCT FROM dk.hotel_name) AS missing_hotel,
+         dk.drawn_split <> 'train' AND NOT EXISTS (SELECT 1 FROM tr WHERE tr.act IS NOT DISTINCT FROM dk.act) AS missing_activity,
+         dk.drawn_split <> 'train' AND NOT EXISTS (SELECT 1 FROM tr WHERE tr.nat IS NOT DISTINCT FROM dk.nat) AS missing_nationality
+  FROM dk
+),
+splits AS (
+  SELECT *, CASE WHEN drawn_split = 'train' THEN 'train'
+                 WHEN missing_hotel OR missing_activity OR missing_nationality THEN 'dropped'
+                 ELSE drawn_split END AS split
+  FROM flags
+)"""
+
+SPLIT_CTE = CLEAN_CTE + ",\n" + SPLIT_BODY
+ENRICHED_SPLIT_CTE = ENRICHED_CTE + ",\n" + SPLIT_BODY
