@@ -88,12 +88,12 @@ drawn AS (
 dk AS (SELECT d.review_id, d.drawn_split, c.hotel_name, c.total_number_of_reviews_reviewer_has_given AS act,
               c.reviewer_nationality AS nat
        FROM drawn d JOIN clean c USING (review_id)),
-tr AS (SELECT * FROM dk WHERE drawn_split = 'train'),
+drawn_train AS (SELECT * FROM dk WHERE drawn_split = 'train'),
 flags AS (
   SELECT dk.review_id, dk.drawn_split,
-         dk.drawn_split <> 'train' AND NOT EXISTS (SELECT 1 FROM tr WHERE tr.hotel_name IS NOT DISTINCT FROM dk.hotel_name) AS missing_hotel,
-         dk.drawn_split <> 'train' AND NOT EXISTS (SELECT 1 FROM tr WHERE tr.act IS NOT DISTINCT FROM dk.act) AS missing_activity,
-         dk.drawn_split <> 'train' AND NOT EXISTS (SELECT 1 FROM tr WHERE tr.nat IS NOT DISTINCT FROM dk.nat) AS missing_nationality
+         dk.drawn_split <> 'train' AND NOT EXISTS (SELECT 1 FROM drawn_train t WHERE t.hotel_name IS NOT DISTINCT FROM dk.hotel_name) AS missing_hotel,
+         dk.drawn_split <> 'train' AND NOT EXISTS (SELECT 1 FROM drawn_train t WHERE t.act IS NOT DISTINCT FROM dk.act) AS missing_activity,
+         dk.drawn_split <> 'train' AND NOT EXISTS (SELECT 1 FROM drawn_train t WHERE t.nat IS NOT DISTINCT FROM dk.nat) AS missing_nationality
   FROM dk
 ),
 splits AS (

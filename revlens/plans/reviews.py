@@ -57,6 +57,8 @@ class ReviewTables:
         self.spark = spark
         self.data_dir = data_dir
         self.root = work_dir(spark, "reviews")
+        # Fitted models and other derived tables, keyed by the job that made them.
+        self.cache: dict[tuple, object] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "ReviewTables":
