@@ -46,18 +46,24 @@ def read_delimited(
     Returns ``(rows, bad_lines)``: the lines that fit the schema as typed rows,
     and the raw text of every line that does not (wrong field count, or a value
     that does not parse as its column's type), so that nothing is dropped
-    silently.
+    silently.  The text is read line by line, so files split across tasks; each
+    file's header line is skipped.
     """
     with_bad = T.StructType(schema.fields + [T.StructField(BAD_LINE, T.StringType())])
-    raw = (
-        spark.read.options(**_COMMON_OPTIONS)
-        .option("sep", sep)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", BAD_LINE)
-        .option("multiLine", "false")
-        .schema(with_bad)
-        .csv(path)
+    header = sep.join(schema.fieldNames())
+    options = {
+        **_COMMON_OPTIONS,
+        "sep": sep,
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": BAD_LINE,
+    }
+    options.pop("header")
+    lines = spark.read.text(path).where((F.col("value") != header) & (F.col("value") != ""))
+    parsed = lines.select(
+        F.col("value").alias("line"), F.from_csv(F.col("value"), with_bad.simpleString(), options).alias("_r")
+    )
+    rows = parsed.where(F.col(f"_r.{BAD_LINE}").isNull()).select(
+        *[F.col(f"_r.{f.name}").alias(f.name) for f in schema.fields]
     )
-    rows = raw.where(F.col(BAD_LINE).isNull()).drop(BAD_LINE)
-    bad = raw.where(F.col(BAD_LINE).isNotNull()).select(F.col(BAD_LINE).alias("line"))
+    bad = parsed.where(F.col(f"_r.{BAD_LINE}").isNotNull()).select("line")
     return rows, bad
