@@ -40,6 +40,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.operators.joins import attach
 from revlens.session import stage
 
 LEVEL = "level"
@@ -288,7 +289,8 @@ def predict(
 
     ``key_effects`` pairs each key column with its ``(level, effect)`` table
     for one penalty.  The tables have one row per level, so each join keeps the
-    row count; adaptive execution broadcasts them when they are small.
+    row count, and they are broadcast when their counted size allows, so the
+    scored rows are never shuffled.
     """
     out = rows
     pred = F.lit(mu)
@@ -296,7 +298,7 @@ def predict(
     for idx, (key, table) in enumerate(key_effects):
         lvl, eff = f"_lvl{idx}", f"_eff{idx}"
         t = table.select(F.col(LEVEL).alias(lvl), F.col("effect").alias(eff))
-        out = out.join(t, as_level(out[key]).eqNullSafe(t[lvl]), "left").drop(lvl)
+        out = attach(out, t, as_level(out[key]).eqNullSafe(F.col(lvl))).drop(lvl)
         pred = pred + F.coalesce(F.col(eff), F.lit(0.0))
         unseen = unseen + F.when(F.col(eff).isNull(), 1).otherwise(0)
     effs = [f"_eff{idx}" for idx in range(len(key_effects))]

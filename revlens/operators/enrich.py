@@ -1,7 +1,8 @@
 """Enrichment of clean reviews with parsed and looked-up columns.
 
 Each derived value depends only on its source text, so the two lookups run on
-distinct texts and are joined back by equality.
+distinct texts and are joined back by equality, as size-checked broadcasts: the
+review rows stay where they are.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from revlens import schema as S
 from revlens.functions.text import parse_count_word, parse_mdy_date
+from revlens.operators.joins import attach
 from revlens.operators.lookups import exact_override, last_word_match, pattern_lookup
 
 
@@ -44,6 +46,6 @@ def enrich(
     continents = nationality_continents(reviews, patterns, overrides)
     cities = address_cities(reviews, gazetteer)
     out = date_and_days(reviews)
-    out = out.join(continents, S.NATIONALITY, "left")
-    out = out.join(cities, S.HOTEL_ADDRESS, "left")
+    out = attach(out, continents, S.NATIONALITY)
+    out = attach(out, cities, S.HOTEL_ADDRESS)
     return out

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from revlens import schema as S
 from revlens.functions.hashing import hash_fold, seeded_md5
+from revlens.operators.joins import attach
 
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -46,28 +47,32 @@ def _sample_order(h: Column, ident: Column) -> Column:
     return F.struct(h.alias("h"), ident.alias("id"))
 
 
-def stratified_sample(
+def stratified_selection(
     df: DataFrame,
     target: str,
     p: float,
     seed: int,
     id_col: str = S.REVIEW_ID,
     prefix_len: int = 4,
-) -> DataFrame:
-    """Mark a repeatable, exact ``p`` share of each quantile stratum of ``target``.
+    breaks: list[float] | None = None,
+) -> Column:
+    """A boolean Column selecting a repeatable, exact ``p`` share of each quantile stratum of ``target``.
 
-    Returns ``df`` with ``stratum`` (int) and ``selected`` (boolean) columns.
-    Rows with a NULL target get no stratum and are never selected.
+    The Column reads only ``target`` and ``id_col``, so it can be added to
+    ``df`` or to any table derived from it row by row, without a join.  Rows
+    with a NULL target are never selected.
 
     Three aggregate passes find, per stratum, the last selected row in hash
-    order; rows are then selected by comparing with it.  ``prefix_len`` hex
-    digits of the hash form the counting buckets: 4 gives 65,536 buckets, so the
-    one bucket ranked per stratum stays small up to about 10^11 rows.  Only the
+    order; the Column compares each row with it.  ``prefix_len`` hex digits of
+    the hash form the counting buckets: 4 gives 65,536 buckets, so the one
+    bucket ranked per stratum stays small up to about 10^11 rows.  Only the
     quantiles and one cut per stratum (at most four each) reach the driver.
     """
-    breaks = quantile_breaks(df, target)
+    if breaks is None:
+        breaks = quantile_breaks(df, target)
+    stratum = stratum_of(F.col(target), breaks)
     h = seeded_md5(seed, id_col)
-    rows = df.withColumns({"stratum": stratum_of(F.col(target), breaks), "_h": h}).withColumn(
+    rows = df.select(stratum.alias("stratum"), h.alias("_h"), F.col(id_col)).withColumn(
         "_prefix", F.substring("_h", 1, prefix_len)
     )
 
@@ -92,11 +97,11 @@ def stratified_sample(
     last_taken: dict[int, tuple[str, int]] = {}
     if cuts:
         edge_filter = F.lit(False)
-        for stratum, prefix, _ in cuts:
-            edge_filter = edge_filter | ((F.col("stratum") == stratum) & (F.col("_prefix") == prefix))
+        for s, prefix, _ in cuts:
+            edge_filter = edge_filter | ((F.col("stratum") == s) & (F.col("_prefix") == prefix))
         take = F.lit(None).cast("long")
-        for stratum, _, n in cuts:
-            take = F.when(F.col("stratum") == stratum, F.lit(n)).otherwise(take)
+        for s, _, n in cuts:
+            take = F.when(F.col("stratum") == s, F.lit(n)).otherwise(take)
         edge_rank = F.row_number().over(Window.partitionBy("stratum").orderBy("_h", id_col))
         for r in (
             rows.where(edge_filter)
@@ -106,46 +111,66 @@ def stratified_sample(
         ):
             last_taken[r["stratum"]] = (r["_h"], r[id_col])
 
-    order = _sample_order(F.col("_h"), F.col(id_col))
+    order = _sample_order(h, F.col(id_col))
     selected = F.lit(False)
-    for stratum, (h_last, id_last) in last_taken.items():
+    for s, (h_last, id_last) in last_taken.items():
         selected = selected | (
-            (F.col("stratum") == stratum) & (order <= _sample_order(F.lit(h_last), F.lit(id_last)))
+            (stratum == s) & (order <= _sample_order(F.lit(h_last), F.lit(id_last)))
         )
-    return rows.withColumn("selected", F.coalesce(selected, F.lit(False))).drop("_h", "_prefix")
+    return F.coalesce(selected, F.lit(False))
 
 
-def draw_holdouts(
-    df: DataFrame, target: str = S.SCORE, p: float = 0.1, seeds: tuple[int, int] = (1, 2)
+def stratified_sample(
+    df: DataFrame,
+    target: str,
+    p: float,
+    seed: int,
+    id_col: str = S.REVIEW_ID,
+    prefix_len: int = 4,
 ) -> DataFrame:
-    """``drawn_split`` per row: validation (seed 1 over all rows), test (seed 2 over the rest), train."""
-    base = df.select(S.REVIEW_ID, target)
-    first = stratified_sample(base, target, p, seeds[0])
-    rest = first.where(~F.col("selected")).select(S.REVIEW_ID, target)
-    second = stratified_sample(rest, target, p, seeds[1])
-    return first.where(F.col("selected")).select(
-        S.REVIEW_ID, F.lit(VALIDATION).alias("drawn_split")
-    ).unionByName(
-        second.select(
-            S.REVIEW_ID, F.when(F.col("selected"), TEST).otherwise(TRAIN).alias("drawn_split")
-        )
-    )
+    """``df`` with ``stratum`` (int) and ``selected`` (boolean) from :func:`stratified_selection`."""
+    breaks = quantile_breaks(df, target)
+    selected = stratified_selection(df, target, p, seed, id_col, prefix_len, breaks)
+    return df.withColumns({"stratum": stratum_of(F.col(target), breaks), "selected": selected})
+
+
+def holdout_split(
+    df: DataFrame, target: str = S.SCORE, p: float = 0.1, seeds: tuple[int, int] = (1, 2)
+) -> Column:
+    """The drawn split of each row as a Column: validation, test or train.
+
+    Validation is a stratified ``p`` share of all rows (first seed); test is a
+    stratified ``p`` share of the rest (second seed, strata recomputed on the
+    rest); the remaining rows are train.  The Column reads only ``target`` and
+    ``review_id``, so the split is added to the rows in place: no join back by
+    id, hence no shuffle of the row table.
+    """
+    validation = stratified_selection(df, target, p, seeds[0])
+    test = stratified_selection(df.where(~validation), target, p, seeds[1])
+    return F.when(validation, F.lit(VALIDATION)).when(test, F.lit(TEST)).otherwise(F.lit(TRAIN))
 
 
 def coverage_flags(
-    drawn: DataFrame, keys: dict[str, str], split_col: str = "drawn_split"
+    rows: DataFrame,
+    keys: dict[str, str],
+    split_col: str = "drawn_split",
+    seen_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Flag holdout rows whose key values never occur among train rows.
 
     ``keys`` maps a flag column name to a key column.  Each key is tested on its
-    own; NULL matches NULL.  Train rows get ``False`` flags.
+    own; NULL matches NULL.  Train rows get ``False`` flags.  The train levels
+    come from ``seen_rows`` (by default ``rows``), which needs only the split
+    and key columns, so a narrow table can stand in for a wide one.  Each set
+    of levels is attached with a size-checked broadcast, so the rows are not
+    shuffled by a hot key.
     """
-    train = drawn.where(F.col(split_col) == TRAIN)
-    out = drawn
+    train = (rows if seen_rows is None else seen_rows).where(F.col(split_col) == TRAIN)
+    out = rows
     for flag, key in keys.items():
         seen = train.select(F.col(key).alias("_seen_key")).distinct().withColumn("_seen", F.lit(True))
         out = (
-            out.join(seen, out[key].eqNullSafe(seen["_seen_key"]), "left")
+            attach(out, seen, out[key].eqNullSafe(F.col("_seen_key")))
             .withColumn(flag, F.col("_seen").isNull())
             .drop("_seen_key", "_seen")
         )

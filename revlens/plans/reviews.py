@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from revlens import schema as S
 from revlens.operators import cleaning
 from revlens.operators.enrich import enrich
-from revlens.operators.splits import DROPPED, TEST, TRAIN, VALIDATION, coverage_flags, draw_holdouts
+from revlens.operators.splits import DROPPED, TEST, TRAIN, VALIDATION, coverage_flags, holdout_split
 from revlens.session import stage, work_dir
 from revlens.sources import tables
 
@@ -114,17 +114,13 @@ class ReviewTables:
         ``dropped``.
         """
         clean = self.clean
-        enriched = enrich(clean, self.patterns(), self.overrides(), self.gazetteer())
-        drawn = draw_holdouts(clean)
-        keyed = drawn.join(clean.select(S.REVIEW_ID, *COVERAGE_KEYS.values()), S.REVIEW_ID)
-        flagged = coverage_flags(keyed, COVERAGE_KEYS).select(
-            S.REVIEW_ID, "drawn_split", *COVERAGE_KEYS.keys()
-        )
+        drawn = clean.withColumn("drawn_split", holdout_split(clean))
+        enriched = enrich(drawn, self.patterns(), self.overrides(), self.gazetteer())
+        seen = drawn.select("drawn_split", *COVERAGE_KEYS.values())
+        flagged = coverage_flags(enriched, COVERAGE_KEYS, seen_rows=seen)
         any_missing = F.col("missing_hotel") | F.col("missing_activity") | F.col("missing_nationality")
         split = F.when(F.col("drawn_split") == TRAIN, F.lit(TRAIN)).when(any_missing, F.lit(DROPPED)).otherwise(F.col("drawn_split"))
-        table = enriched.select(*PREPARED_COLUMNS).join(
-            flagged.withColumn("split", split), S.REVIEW_ID
-        )
+        table = flagged.select(*PREPARED_COLUMNS, "drawn_split", *COVERAGE_KEYS.keys(), split.alias("split"))
         return stage(table, f"{self.root}/prepared")
 
     def split_rows(self, *splits: str) -> DataFrame:
