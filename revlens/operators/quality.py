@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from revlens import schema as S
 from revlens.functions.text import strip_space
 from revlens.operators.cleaning import SCORE_MAX, SCORE_MIN
+from revlens.operators.joins import attach, small_side
 
 
 def find_repeats(
@@ -29,13 +30,14 @@ def find_repeats(
 
     Two 64-bit hashes of the content first narrow the reviews down to those
     sharing a hash with another review, so only those candidates are grouped by
-    their full text.
+    their full text.  The shared hashes are few; when their counted number
+    allows, they are broadcast and the reviews are filtered where they lie.
     """
     hashed = reviews.withColumns(
         {"_h1": F.xxhash64(*content_cols), "_h2": F.hash(*content_cols)}
     )
     shared = hashed.groupBy("_h1", "_h2").count().where(F.col("count") > 1).drop("count")
-    candidates = hashed.join(shared, ["_h1", "_h2"], "left_semi").withColumn(
+    candidates = hashed.join(small_side(shared), ["_h1", "_h2"], "left_semi").withColumn(
         "_content", F.struct(*content_cols)
     )
     order = F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("i"))
@@ -70,14 +72,16 @@ def apply_corrections(reviews: DataFrame, corrections: DataFrame) -> DataFrame:
 
     Adds ``correction_id`` (NULL where none applied).  The latest correction per
     review wins (``corrected_at``, then the larger ``correction_id``).  Running
-    it twice with the same corrections gives the same table.
+    it twice with the same corrections gives the same table.  Corrections touch
+    few reviews, so the last correction per review is attached with a
+    size-checked broadcast.
     """
     ok = applicable_corrections(corrections, reviews)
     order = F.struct(F.col("corrected_at").alias("t"), F.col("correction_id").alias("c"))
     last = ok.groupBy(S.REVIEW_ID).agg(
         F.max_by(F.struct("_act", F.col(S.SCORE).alias("_score"), "correction_id"), order).alias("_last")
     )
-    joined = reviews.join(last, S.REVIEW_ID, "left")
+    joined = attach(reviews, last, S.REVIEW_ID)
     kept = joined.where(F.col("_last").isNull() | (F.col("_last._act") != "delete"))
     new_score = F.when(F.col("_last._act") == "update", F.col("_last._score")).otherwise(F.col(S.SCORE))
     return kept.withColumns(
