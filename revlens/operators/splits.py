@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from revlens import schema as S
 from revlens.functions.hashing import hash_fold, seeded_md5
-from revlens.operators.joins import attach
+from revlens.operators.joins import small_side
 
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -161,16 +161,29 @@ def coverage_flags(
     ``keys`` maps a flag column name to a key column.  Each key is tested on its
     own; NULL matches NULL.  Train rows get ``False`` flags.  The train levels
     come from ``seen_rows`` (by default ``rows``), which needs only the split
-    and key columns, so a narrow table can stand in for a wide one.  Each set
-    of levels is attached with a size-checked broadcast, so the rows are not
+    and key columns, so a narrow table can stand in for a wide one.
+
+    One grouping-sets aggregate collects the levels of every key in a single
+    pass (combined map-side); that table is sized by the number of levels and
+    is attached to the rows by size-checked broadcasts, so the rows are not
     shuffled by a hot key.
     """
     train = (rows if seen_rows is None else seen_rows).where(F.col(split_col) == TRAIN)
+    cols = list(keys.values())
+
+    def gid(col: str) -> int:
+        return sum(1 << (len(cols) - 1 - p) for p, c in enumerate(cols) if c != col)
+
+    levels = small_side(
+        train.groupingSets([[c] for c in cols], *cols).agg(F.grouping_id().alias("_gid"))
+    )
     out = rows
     for flag, key in keys.items():
-        seen = train.select(F.col(key).alias("_seen_key")).distinct().withColumn("_seen", F.lit(True))
+        seen = levels.where(F.col("_gid") == gid(key)).select(
+            F.col(key).alias("_seen_key"), F.lit(True).alias("_seen")
+        )
         out = (
-            attach(out, seen, out[key].eqNullSafe(F.col("_seen_key")))
+            out.join(seen, out[key].eqNullSafe(F.col("_seen_key")), "left")
             .withColumn(flag, F.col("_seen").isNull())
             .drop("_seen_key", "_seen")
         )
