@@ -9,6 +9,11 @@ committed batch without losing or doubling rows.
 Outputs are written by ``foreachBatch`` into one folder per batch id in
 overwrite mode, so a batch that is replayed after a failure replaces its own
 output instead of appending it twice.
+
+The deduplication state grows with the number of distinct review ids, so it
+is kept in the RocksDB state store (on executor disk, spread over the state
+partitions) rather than in executor memory, unless the session already chose
+a provider.  A restarted query keeps the provider recorded in its checkpoint.
 """
 
 from __future__ import annotations
@@ -24,6 +29,17 @@ from revlens.session import work_dir
 
 FEED_FILES = "hotel_reviews.parquet"
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+MEMORY_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB when the session uses the in-memory default."""
+    current = spark.conf.get(STATE_PROVIDER_KEY, MEMORY_STATE_PROVIDER)
+    if current in (None, "", MEMORY_STATE_PROVIDER):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_STATE_PROVIDER)
+
 
 def feed_stream(
     spark: SparkSession, source_dir: str, file_glob: str = FEED_FILES, max_files_per_trigger: int | None = None
@@ -55,6 +71,7 @@ def run_stream_ingest(
     (``clean`` or the reason for quarantine) under ``batch=<id>``.  Progress is
     saved in ``<out_dir>/checkpoint``; calling again processes only new files.
     """
+    use_disk_state(spark)
     reviews = feed_stream(spark, source_dir, file_glob, max_files_per_trigger).dropDuplicates([S.REVIEW_ID])
     checked = reviews.withColumn(
         cleaning.STATUS, F.coalesce(cleaning.score_problem(F.col(S.SCORE)), F.lit(cleaning.CLEAN))
@@ -107,6 +124,7 @@ def run_stream_daily_scores(
     updates that day.  Each batch writes the complete table under
     ``<out_dir>/daily/batch=<id>``; the latest batch is the current table.
     """
+    use_disk_state(spark)
     reviews = feed_stream(spark, source_dir, file_glob, max_files_per_trigger).dropDuplicates([S.REVIEW_ID])
     valid = reviews.where(cleaning.score_problem(F.col(S.SCORE)).isNull())
     days = (
