@@ -3,6 +3,12 @@
 Aggregates are computed with ``groupBy`` (partial aggregation before the
 shuffle, so a hot key costs one row per map task).  Rankings then run over the
 aggregated table, whose size is the number of groups, never over review rows.
+
+A ranking over a table that grows with the data (hotels grow with the feed)
+must not run as one window without partitions, which would put the whole
+table in one task.  :func:`with_place` ranks such tables in a distributed way;
+:func:`position` is kept for tables bounded by a fixed lookup (continents,
+gazetteer cities, countries).
 """
 
 from __future__ import annotations
@@ -10,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.session import checkpoint_root
+
 
 def exact_mean(col: str) -> Column:
     """Mean of a decimal-valued double column, summed exactly.
@@ -52,20 +60,50 @@ def standard_error_band(
 
 
 def position(*order: Column) -> Column:
-    """1-based place in the given order over the whole (aggregated) table."""
+    """1-based place in the given order over a small table bounded by a fixed lookup."""
     return F.row_number().over(Window.orderBy(*order)).cast("int")
 
 
-def rank_desc(col: str) -> Column:
-    """1 + the number of rows with a strictly larger value of ``col``."""
-    return F.rank().over(Window.orderBy(F.col(col).desc_nulls_last())).cast("int")
+def with_place(df: DataFrame, out_col: str, *order: Column, ties: bool = False) -> DataFrame:
+    """``df`` with ``out_col``: its 1-based place in ``order`` over the whole table.
+
+    With ``ties`` the place is the rank (1 + the number of rows strictly
+    before it, equal rows sharing a place); without, it is the row number.
+
+    The table is sorted by range partitioning, where equal keys always share a
+    partition, and materialised so the partition bounds stay fixed.  Each
+    partition is numbered on its own and shifted by the rows of the partitions
+    before it; only one count per partition reaches the driver.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    offsets, run = [], 0
+    for r in sorted(parts.groupBy("_part").count().collect()):
+        offsets.append((r["_part"], run))
+        run += r["count"]
+    off = spark.createDataFrame(offsets, "_part int, _offset long")
+    within = (F.rank() if ties else F.row_number()).over(Window.partitionBy("_part").orderBy(*order))
+    return (
+        parts.join(F.broadcast(off), "_part")
+        .withColumn(out_col, (F.col("_offset") + within).cast("int"))
+        .select(*df.columns, out_col)
+    )
+
+
+def with_rank_desc(df: DataFrame, col: str, out_col: str = "rank") -> DataFrame:
+    """``df`` with ``out_col``: 1 + the number of rows with a strictly larger ``col``."""
+    return with_place(df, out_col, F.col(col).desc_nulls_last(), ties=True)
 
 
 def top_with_ties(df: DataFrame, col: str, k: int) -> DataFrame:
     """Rows whose rank by ``col`` (descending) is at most ``k``; ties at the cut are kept."""
-    return df.withColumn("rank", rank_desc(col)).where(F.col("rank") <= k)
+    return with_rank_desc(df, col).where(F.col("rank") <= k)
 
 
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
-    """The first ``k`` rows in ``order`` with their ``position``."""
+    """The first ``k`` rows in ``order`` with their ``position``.
+
+    The sort and cut run as a distributed top-k; only ``k`` rows are numbered.
+    """
     return df.orderBy(*order).limit(k).withColumn("position", position(*order))

@@ -106,10 +106,10 @@ BEST_HOTELS_BY_STORED_AVERAGE_SQL = _top_sql("mean_stored_average")
 def hotel_rank_two_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotels ranked by mean score, grouped by name together with the stored review total."""
     g = grouping.mean_count(_clean(spark, data_dir), [S.HOTEL_NAME, S.STORED_TOTAL], S.SCORE)
-    pos = grouping.position(
-        F.col("mean_score").desc_nulls_last(), F.col(S.HOTEL_NAME).asc(), F.col(S.STORED_TOTAL).asc_nulls_last()
+    return grouping.with_place(
+        g, "position",
+        F.col("mean_score").desc_nulls_last(), F.col(S.HOTEL_NAME).asc(), F.col(S.STORED_TOTAL).asc_nulls_last(),
     )
-    return g.withColumn("position", pos)
 
 
 HOTEL_RANK_TWO_KEYS_SQL = f"""WITH {CLEAN_CTE},
@@ -127,7 +127,7 @@ def stored_vs_computed(spark: SparkSession, data_dir: str) -> DataFrame:
         grouping.exact_mean(S.SCORE).alias("mean_score"),
         grouping.exact_mean(S.STORED_AVERAGE).alias("stored_average"),
     )
-    return g.select(
+    out = g.select(
         S.HOTEL_NAME,
         "n_reviews",
         "stored_total",
@@ -135,11 +135,16 @@ def stored_vs_computed(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_score",
         "stored_average",
         (F.col("mean_score") - F.col("stored_average")).alias("score_gap"),
-        grouping.rank_desc("n_reviews").alias("rank_by_count"),
-        grouping.rank_desc("stored_total").alias("rank_by_stored_total"),
-        grouping.rank_desc("mean_score").alias("rank_by_mean"),
-        grouping.rank_desc("stored_average").alias("rank_by_stored_average"),
     )
+    ranks = {
+        "n_reviews": "rank_by_count",
+        "stored_total": "rank_by_stored_total",
+        "mean_score": "rank_by_mean",
+        "stored_average": "rank_by_stored_average",
+    }
+    for col, rank_col in ranks.items():
+        out = grouping.with_rank_desc(out, col, rank_col)
+    return out
 
 
 STORED_VS_COMPUTED_SQL = f"""WITH {CLEAN_CTE},

@@ -144,3 +144,34 @@ def test_corrections_last_one_wins(spark):
     assert got == {1: (3.0, 11), 2: (7.0, 13), 4: (9.0, None)}
     twice = {r["review_id"]: r["reviewer_score"] for r in apply_corrections(once.drop("correction_id"), corr).collect()}
     assert twice == {k: v[0] for k, v in got.items()}
+
+
+@pytest.mark.parametrize("ties", [True, False])
+def test_distributed_place_matches_a_sorted_list(spark, ties):
+    from revlens.operators import grouping
+
+    rng = np.random.default_rng(5)
+    # Few distinct values, so equal keys are many and meet partition bounds; some are NULL.
+    rows = [(int(i), None if i % 97 == 0 else int(v)) for i, v in enumerate(rng.integers(0, 40, 4000))]
+    df = spark.createDataFrame(rows, "id long, v long").repartition(5)
+    # Keep the sorted table in several partitions, as on a cluster.
+    conf = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(conf)
+    spark.conf.set(conf, "false")
+    try:
+        if ties:
+            got = grouping.with_place(df, "place", F.col("v").desc_nulls_last(), ties=True)
+        else:
+            got = grouping.with_place(df, "place", F.col("v").desc_nulls_last(), F.col("id").asc(), ties=False)
+        assert got.rdd.getNumPartitions() > 1
+        placed = {r["id"]: r["place"] for r in got.collect()}
+    finally:
+        spark.conf.set(conf, before)
+    order = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+    expected = {}
+    for n, (i, v) in enumerate(order, start=1):
+        if ties:
+            expected[i] = 1 + sum(1 for _, w in rows if (v is None and w is not None) or (v is not None and w is not None and w > v))
+        else:
+            expected[i] = n
+    assert placed == expected
