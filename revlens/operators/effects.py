@@ -290,7 +290,8 @@ def predict(
     ``key_effects`` pairs each key column with its ``(level, effect)`` table
     for one penalty.  The tables have one row per level, so each join keeps the
     row count, and they are broadcast when their counted size allows, so the
-    scored rows are never shuffled.
+    scored rows are never shuffled.  The tables should be cheap to read (written
+    or checkpointed), since each is counted before it is joined.
     """
     out = rows
     pred = F.lit(mu)
@@ -298,7 +299,7 @@ def predict(
     for idx, (key, table) in enumerate(key_effects):
         lvl, eff = f"_lvl{idx}", f"_eff{idx}"
         t = table.select(F.col(LEVEL).alias(lvl), F.col("effect").alias(eff))
-        out = attach(out, t, as_level(out[key]).eqNullSafe(F.col(lvl))).drop(lvl)
+        out = attach(out, t, as_level(out[key]).eqNullSafe(F.col(lvl)), materialize=False).drop(lvl)
         pred = pred + F.coalesce(F.col(eff), F.lit(0.0))
         unseen = unseen + F.when(F.col(eff).isNull(), 1).otherwise(0)
     effs = [f"_eff{idx}" for idx in range(len(key_effects))]

@@ -64,19 +64,43 @@ def position(*order: Column) -> Column:
     return F.row_number().over(Window.orderBy(*order)).cast("int")
 
 
-def with_place(df: DataFrame, out_col: str, *order: Column, ties: bool = False) -> DataFrame:
-    """``df`` with ``out_col``: its 1-based place in ``order`` over the whole table.
+# Tables up to this many rows are ranked by one window in one task; larger
+# ones are ranked per range partition (:func:`with_places`).
+SINGLE_TASK_RANK_ROWS = 2_000_000
+
+# A ranking: output column, sort order, and whether equal rows share a place.
+Place = tuple[str, list[Column], bool]
+
+
+def with_places(
+    df: DataFrame, places: list[Place], single_task_rows: int = SINGLE_TASK_RANK_ROWS
+) -> DataFrame:
+    """``df`` with one column per ranking: each row's 1-based place over the whole table.
 
-    With ``ties`` the place is the rank (1 + the number of rows strictly
-    before it, equal rows sharing a place); without, it is the row number.
+    With ties the place is the rank (1 + the number of rows strictly before
+    it, equal rows sharing a place); without, it is the row number.
 
-    The table is sorted by range partitioning, where equal keys always share a
-    partition, and materialised so the partition bounds stay fixed.  Each
-    partition is numbered on its own and shifted by the rows of the partitions
-    before it; only one count per partition reaches the driver.
+    The rows are counted once.  A table within ``single_task_rows`` is ranked
+    by plain windows.  A larger one is, for each ranking, sorted by range
+    partitioning, where equal keys always share a partition, and materialised
+    so the partition bounds stay fixed; each partition is numbered on its own
+    and shifted by the rows of the partitions before it.  Only one count per
+    partition reaches the driver.
     """
+    checkpoint_root(df.sparkSession)
+    small = df.limit(single_task_rows + 1).count() <= single_task_rows
+    out = df
+    for out_col, order, ties in places:
+        if small:
+            fn = F.rank() if ties else F.row_number()
+            out = out.withColumn(out_col, fn.over(Window.orderBy(*order)).cast("int"))
+        else:
+            out = _ranged_place(out, out_col, order, ties)
+    return out
+
+
+def _ranged_place(df: DataFrame, out_col: str, order: list[Column], ties: bool) -> DataFrame:
     spark = df.sparkSession
-    checkpoint_root(spark)
     parts = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     offsets, run = [], 0
     for r in sorted(parts.groupBy("_part").count().collect()):
@@ -91,6 +115,11 @@ def with_place(df: DataFrame, out_col: str, *order: Column, ties: bool = False)
     )
 
 
+def with_place(df: DataFrame, out_col: str, *order: Column, ties: bool = False) -> DataFrame:
+    """``df`` with ``out_col``, its place in ``order`` (see :func:`with_places`)."""
+    return with_places(df, [(out_col, list(order), ties)])
+
+
 def with_rank_desc(df: DataFrame, col: str, out_col: str = "rank") -> DataFrame:
     """``df`` with ``out_col``: 1 + the number of rows with a strictly larger ``col``."""
     return with_place(df, out_col, F.col(col).desc_nulls_last(), ties=True)

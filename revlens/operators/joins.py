@@ -22,15 +22,20 @@ from revlens.session import checkpoint_root
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def small_side(table: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def small_side(
+    table: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, materialize: bool = True
+) -> DataFrame:
     """``table`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    The table is checkpointed first (to the session's checkpoint directory), so
-    counting it and broadcasting it do not compute it twice, and its lineage is
-    cut.
+    With ``materialize`` the table is checkpointed first (to the session's
+    checkpoint directory), so counting it and broadcasting it do not compute it
+    twice, and its lineage is cut.  A table that is already a cheap read (a
+    written table, or one filtered from it) is counted as it is.
     """
-    checkpoint_root(table.sparkSession)
-    fixed = table.checkpoint(eager=True)
+    fixed = table
+    if materialize:
+        checkpoint_root(table.sparkSession)
+        fixed = table.checkpoint(eager=True)
     if fixed.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(fixed)
     return fixed
@@ -42,6 +47,7 @@ def attach(
     on: str | list[str] | Column,
     how: str = "left",
     max_rows: int = BROADCAST_ROW_LIMIT,
+    materialize: bool = True,
 ) -> DataFrame:
     """Join ``lookup`` (at most one row per key) to ``rows``, keeping every row of ``rows``."""
-    return rows.join(small_side(lookup, max_rows), on, how)
+    return rows.join(small_side(lookup, max_rows, materialize), on, how)

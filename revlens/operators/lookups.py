@@ -82,6 +82,6 @@ def last_word_match(
         value_col, F.posexplode(split_words(F.col(value_col))).alias("_pos", "_word")
     ).where(F.col("_word") != "")
     vocab = vocabulary.select(F.col(word_col).alias("_word")).distinct()
-    hits = words.join(small_side(vocab), "_word", "inner")
+    hits = words.join(small_side(vocab, materialize=False), "_word", "inner")
     last = hits.groupBy(value_col).agg(F.max_by("_word", "_pos").alias(out_col))
     return distinct.join(last, value_col, "left")

@@ -142,9 +142,9 @@ def stored_vs_computed(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_score": "rank_by_mean",
         "stored_average": "rank_by_stored_average",
     }
-    for col, rank_col in ranks.items():
-        out = grouping.with_rank_desc(out, col, rank_col)
-    return out
+    return grouping.with_places(
+        out, [(rank_col, [F.col(col).desc_nulls_last()], True) for col, rank_col in ranks.items()]
+    )
 
 
 STORED_VS_COMPUTED_SQL = f"""WITH {CLEAN_CTE},

@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from revlens import schema as S
 from revlens.operators import effects as E
+from revlens.operators.joins import small_side
 from revlens.operators.splits import TEST, TRAIN, VALIDATION
 from revlens.plans.reviews import ReviewTables
 from revlens.session import stage
@@ -117,7 +118,7 @@ def hotel_effect_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the plain hotel-effect model (m2) on the test reviews."""
     rt = ReviewTables.of(spark, data_dir)
     mu = E.training_mean(rt.train, S.SCORE)
-    effects = _hotel_effect(rt, 0.0).select(F.col(S.HOTEL_NAME).alias(E.LEVEL), "effect")
+    effects = small_side(_hotel_effect(rt, 0.0).select(F.col(S.HOTEL_NAME).alias(E.LEVEL), "effect"))
     scored = E.predict(rt.test, mu, [(S.HOTEL_NAME, effects)])
     err = F.col(S.SCORE) - F.col("prediction")
     return scored.agg(F.sqrt(F.avg(err * err)).alias("rmse"), F.count(F.lit(1)).alias("n_scored")).select(

@@ -159,10 +159,9 @@ def test_distributed_place_matches_a_sorted_list(spark, ties):
     before = spark.conf.get(conf)
     spark.conf.set(conf, "false")
     try:
-        if ties:
-            got = grouping.with_place(df, "place", F.col("v").desc_nulls_last(), ties=True)
-        else:
-            got = grouping.with_place(df, "place", F.col("v").desc_nulls_last(), F.col("id").asc(), ties=False)
+        order = [F.col("v").desc_nulls_last()] + ([] if ties else [F.col("id").asc()])
+        # A bound of 0 rows takes the range-partitioned path that large tables take.
+        got = grouping.with_places(df, [("place", order, ties)], single_task_rows=0)
         assert got.rdd.getNumPartitions() > 1
         placed = {r["id"]: r["place"] for r in got.collect()}
     finally:
