@@ -9,6 +9,7 @@ from revlens import schema as S
 from revlens.operators.grouping import exact_mean
 from revlens.operators.smoothing import penalized_spline
 from revlens.plans.reviews import ReviewTables
+from revlens.session import checkpoint_root
 
 EPOCH = "1970-01-01"
 
@@ -24,19 +25,24 @@ def smooth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: ``series, x, x_date, fit, std_error, lower, upper``; for the time
     series ``x`` counts days since 1970-01-01 and ``x_date`` is that day.
+
+    The per-day and per-hotel points are aggregated from the reviews once and
+    checkpointed; each curve then makes two small passes over those points.
     """
+    checkpoint_root(spark)
     rt = ReviewTables.of(spark, data_dir)
     prepared = rt.prepared
     days = (
         prepared.where(F.col(S.REVIEW_DAY).isNotNull())
         .groupBy(F.datediff(F.col(S.REVIEW_DAY), F.lit(EPOCH)).cast("double").alias("x"))
         .agg(exact_mean(S.SCORE).alias("mean"), F.count(F.lit(1)).cast("double").alias("n"))
+        .checkpoint(eager=True)
     )
     hotels = rt.clean.groupBy(S.HOTEL_NAME).agg(
         exact_mean(S.SCORE).alias("x"),
         F.avg(S.NEGATIVE_WORDS).alias("neg"),
         F.avg(S.POSITIVE_WORDS).alias("pos"),
-    )
+    ).checkpoint(eager=True)
     series = [
         ("daily_mean_score", days, "mean", "n", True),
         ("daily_volume", days, "n", "n", True),
