@@ -89,12 +89,13 @@ class ReviewTables:
     # Curated tables -------------------------------------------------------
     @cached_property
     def checked(self) -> DataFrame:
-        """Deduplicated feed partitioned by ``review_status``."""
-        return stage(
-            cleaning.check_reviews(self.feed()),
-            f"{self.root}/checked",
-            partition_by=[cleaning.STATUS],
-        )
+        """Deduplicated feed with its ``review_status`` column.
+
+        The table is not partitioned by status: invalid rows are a tiny share,
+        so pruning would save almost nothing, while a partitioned write sorts
+        every task's rows by the partition column.
+        """
+        return stage(cleaning.check_reviews(self.feed()), f"{self.root}/checked")
 
     @property
     def clean(self) -> DataFrame:
