@@ -1,4 +1,4 @@
-"""Lookups of free text against reference tables.
+"""Lookups of free text against lookup tables.
 
 Both lookups run on the *distinct* values of the looked-up column, which are few
 (countries, hotel addresses) however many reviews there are, and the result is

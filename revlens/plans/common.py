@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries written for DuckDB.
+"""SQL fragments shared by the SQL restatements of the jobs, written for DuckDB.
 
 The queries of this package can be checked against plain SQL over the same
 parquet tables, registered as views under their table names.  These fragments
