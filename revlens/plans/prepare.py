@@ -11,6 +11,7 @@ from revlens import schema as S
 from revlens.functions.text import parse_count_word, parse_mdy_date
 from revlens.operators import cleaning, grouping
 from revlens.operators.enrich import address_cities, nationality_continents
+from revlens.operators.joins import attach
 from revlens.plans.common import CLEAN_CTE, ENRICHED_CTE
 from revlens.plans.reviews import ReviewTables
 from revlens.session import stage
@@ -154,7 +155,9 @@ def daily_stats_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated review with its day's mean score and review count.
 
     The day statistics are aggregated first and joined back, rather than taken
-    over a window partitioned by day, so a busy day is not one task.
+    over a window partitioned by day, so a busy day is not one task; the day
+    table is broadcast when its counted size allows, so the reviews are not
+    shuffled either.
     """
     prepared = _prepared(spark, data_dir)
     days = _daily(prepared).select(
@@ -163,7 +166,9 @@ def daily_stats_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = prepared.where(F.col(S.REVIEW_DAY).isNotNull()).select(
         S.REVIEW_ID, F.col(S.REVIEW_DAY).alias("review_day")
     )
-    return rows.join(days, "review_day").select(S.REVIEW_ID, "review_day", "day_mean_score", "day_n_reviews")
+    return attach(rows, days, "review_day", "inner").select(
+        S.REVIEW_ID, "review_day", "day_mean_score", "day_n_reviews"
+    )
 
 
 DAILY_STATS_PER_ROW_SQL = f"""WITH {ENRICHED_CTE}
