@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens import schema as S
+from revlens.operators.joins import small_side
 from revlens.operators.quality import apply_corrections, find_repeats, unknown_correction_count
 from revlens.plans.common import CLEAN_CTE
 from revlens.plans.reviews import ReviewTables
@@ -18,7 +19,8 @@ def dedupe_rescraped_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rt = ReviewTables.of(spark, data_dir)
     repeats = stage(find_repeats(rt.clean), f"{rt.root}/rescraped_repeats")
-    stage(rt.clean.join(repeats, S.REVIEW_ID, "left_anti"), f"{rt.root}/clean_without_repeats")
+    keep = rt.clean.join(small_side(repeats, materialize=False), S.REVIEW_ID, "left_anti")
+    stage(keep, f"{rt.root}/clean_without_repeats")
     return repeats
 
 
