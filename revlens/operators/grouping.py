@@ -13,9 +13,12 @@ gazetteer cities, countries).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.operators.joins import attach
 from revlens.session import checkpoint_root
 
 
@@ -68,8 +71,9 @@ def position(*order: Column) -> Column:
 # ones are ranked per range partition (:func:`with_places`).
 SINGLE_TASK_RANK_ROWS = 2_000_000
 
-# A ranking: output column, sort order, and whether equal rows share a place.
-Place = tuple[str, list[Column], bool]
+# A ranking: output column, sort order, and the value columns whose equal
+# values share a place (a rank), or None for a row number.
+Place = tuple[str, list[Column], list[str] | None]
 
 
 def with_places(
@@ -77,52 +81,80 @@ def with_places(
 ) -> DataFrame:
     """``df`` with one column per ranking: each row's 1-based place over the whole table.
 
-    With ties the place is the rank (1 + the number of rows strictly before
-    it, equal rows sharing a place); without, it is the row number.
+    With tie columns the place is the rank (1 + the number of rows strictly
+    before it, rows with equal values sharing a place); without, it is the row
+    number, and the order should be total.
 
     The rows are counted once.  A table within ``single_task_rows`` is ranked
-    by plain windows.  A larger one is, for each ranking, sorted by range
-    partitioning, where equal keys always share a partition, and materialised
-    so the partition bounds stay fixed; each partition is numbered on its own
-    and shifted by the rows of the partitions before it.  Only one count per
-    partition reaches the driver.
+    by plain windows.  A larger one is sorted by range partitioning and
+    materialised so the partition bounds stay fixed; each partition is
+    numbered on its own and shifted by the rows of the partitions before it,
+    and only one count per partition reaches the driver.  For a rank the
+    distinct values are ranked instead, weighted by their row counts (so a
+    value shared by a third of the rows is one row), and the ranks are
+    attached back to the rows by value.
     """
     checkpoint_root(df.sparkSession)
     small = df.limit(single_task_rows + 1).count() <= single_task_rows
     out = df
-    for out_col, order, ties in places:
+    for out_col, order, tie_cols in places:
         if small:
-            fn = F.rank() if ties else F.row_number()
+            fn = F.rank() if tie_cols else F.row_number()
             out = out.withColumn(out_col, fn.over(Window.orderBy(*order)).cast("int"))
+        elif tie_cols:
+            out = _ranged_rank(out, out_col, order, tie_cols)
         else:
-            out = _ranged_place(out, out_col, order, ties)
+            out = _ranged_row_number(out, out_col, order)
     return out
 
 
-def _ranged_place(df: DataFrame, out_col: str, order: list[Column], ties: bool) -> DataFrame:
+def _ranged(df: DataFrame, order: list[Column], weight: Column) -> tuple[DataFrame, DataFrame]:
+    """``df`` sorted by range partitions with ``_part``, and each partition's offset (sum of weights before it)."""
     spark = df.sparkSession
     parts = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     offsets, run = [], 0
-    for r in sorted(parts.groupBy("_part").count().collect()):
+    for r in sorted(parts.groupBy("_part").agg(F.sum(weight).alias("_w")).collect()):
         offsets.append((r["_part"], run))
-        run += r["count"]
-    off = spark.createDataFrame(offsets, "_part int, _offset long")
-    within = (F.rank() if ties else F.row_number()).over(Window.partitionBy("_part").orderBy(*order))
+        run += r["_w"]
+    return parts, F.broadcast(spark.createDataFrame(offsets, "_part int, _offset long"))
+
+
+def _ranged_row_number(df: DataFrame, out_col: str, order: list[Column]) -> DataFrame:
+    parts, off = _ranged(df, order, F.lit(1))
+    within = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     return (
-        parts.join(F.broadcast(off), "_part")
+        parts.join(off, "_part")
         .withColumn(out_col, (F.col("_offset") + within).cast("int"))
         .select(*df.columns, out_col)
     )
 
 
-def with_place(df: DataFrame, out_col: str, *order: Column, ties: bool = False) -> DataFrame:
-    """``df`` with ``out_col``, its place in ``order`` (see :func:`with_places`)."""
-    return with_places(df, [(out_col, list(order), ties)])
+def _ranged_rank(df: DataFrame, out_col: str, order: list[Column], tie_cols: list[str]) -> DataFrame:
+    values = df.groupBy(*tie_cols).agg(F.count(F.lit(1)).alias("_n"))
+    parts, off = _ranged(values, order, F.col("_n"))
+    before = F.coalesce(
+        F.sum("_n").over(
+            Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        ),
+        F.lit(0),
+    )
+    renamed = {c: f"_tie{i}" for i, c in enumerate(tie_cols)}
+    ranks = parts.join(off, "_part").select(
+        *[F.col(c).alias(renamed[c]) for c in tie_cols],
+        (F.lit(1) + F.col("_offset") + before).cast("int").alias(out_col),
+    )
+    cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(F.col(renamed[c])) for c in tie_cols])
+    return attach(df, ranks, cond).select(*df.columns, out_col)
+
+
+def with_place(df: DataFrame, out_col: str, *order: Column) -> DataFrame:
+    """``df`` with ``out_col``, its row number in the total ``order`` (see :func:`with_places`)."""
+    return with_places(df, [(out_col, list(order), None)])
 
 
 def with_rank_desc(df: DataFrame, col: str, out_col: str = "rank") -> DataFrame:
     """``df`` with ``out_col``: 1 + the number of rows with a strictly larger ``col``."""
-    return with_place(df, out_col, F.col(col).desc_nulls_last(), ties=True)
+    return with_places(df, [(out_col, [F.col(col).desc_nulls_last()], [col])])
 
 
 def top_with_ties(df: DataFrame, col: str, k: int) -> DataFrame:

@@ -143,7 +143,7 @@ def stored_vs_computed(spark: SparkSession, data_dir: str) -> DataFrame:
         "stored_average": "rank_by_stored_average",
     }
     return grouping.with_places(
-        out, [(rank_col, [F.col(col).desc_nulls_last()], True) for col, rank_col in ranks.items()]
+        out, [(rank_col, [F.col(col).desc_nulls_last()], [col]) for col, rank_col in ranks.items()]
     )
 
 
