@@ -2,9 +2,8 @@
 
 Both lookups run on the *distinct* values of the looked-up column, which are few
 (countries, hotel addresses) however many reviews there are, and the result is
-joined back to the reviews by equality.  The join back is an ordinary equi-join,
-so adaptive execution broadcasts the small result at run time when it is small
-and keeps a sort-merge join when it is not.
+joined back to the reviews by equality, as a broadcast when its counted size
+allows (see :mod:`revlens.operators.joins`) and a shuffle join when it does not.
 """
 
 from __future__ import annotations
