@@ -7,6 +7,8 @@ matrix with its own transpose.  Only the blocks of it that can hold a link are c
 * The n-grams have one global order, rare ones first.  Two texts that are similar
   enough must share one of the first few of each (how many follows from the size
   alone), so only texts that do are put into a block together.
+* Of those, only the texts stay that have a partner whose size and whose n-grams
+  beyond the shared one could still add up to a link.
 * An n-gram that leads very many texts is dealt to a grid of blocks, each with a
   bounded number of rows, so no task and no row count grows with the square of a group.
 * A block adds up its overlaps over ranges of columns and drops the rows whose
@@ -61,8 +63,15 @@ def _signatures(texts: DataFrame, words: int, percent: int, common: np.ndarray)
     return texts.mapInArrow(sign, "doc_id long, n_shingles long, set_id binary, leading array<long>")
 
 
-def _blocks(sets: DataFrame) -> DataFrame:
-    """``(block, doc_id)``: the texts to compare with each other, for ``sets(doc_id, leading)``."""
+def _partnered(sizes: np.ndarray, rest: np.ndarray, percent: int) -> np.ndarray:
+    """Which texts can be linked to another, if the n-gram that all have is the first shared one and ``rest`` come from it on."""
+    able = (100 + percent) * np.minimum(rest[:, None], rest[None, :]) >= percent * (sizes[:, None] + sizes[None, :])
+    np.fill_diagonal(able, False)
+    return able.any(axis=1)
+
+
+def _blocks(sets: DataFrame, percent: int) -> DataFrame:
+    """``(block, doc_id)``: the texts to compare with each other, for ``sets(doc_id, n_shingles, leading)``."""
     leads = cell_counts(sets.select("leading"), lambda batch: iter([batch["leading"].flatten().to_numpy(False).view(np.uint64)]))
     usual = int(np.median(leads))
     sides = (1 + np.maximum(leads - usual, 0) // BLOCK_ROWS).astype(np.int64)
@@ -72,6 +81,8 @@ def _blocks(sets: DataFrame) -> DataFrame:
             lengths = np.diff(batch["leading"].offsets.to_numpy())
             item = batch["leading"].flatten().to_numpy(False)
             doc = np.repeat(batch["doc_id"].to_numpy(False), lengths)
+            size = np.repeat(batch["n_shingles"].to_numpy(False), lengths)
+            rest = size - np.arange(len(item)) + np.repeat(np.cumsum(lengths) - lengths, lengths)
             side = sides[item.view(np.uint64) & np.uint64(CELLS - 1)]
             own = (mix(doc.view(np.uint64)) % side.astype(np.uint64)).astype(np.int64)
             copies = np.repeat(np.arange(len(item)), side)
@@ -79,12 +90,24 @@ def _blocks(sets: DataFrame) -> DataFrame:
             low, high = np.minimum(own[copies], other), np.maximum(own[copies], other)
             place = low * side[copies] + high
             for k in range(0, len(copies), 1 << 16):
-                part = slice(k, k + (1 << 16))
-                yield pa.record_batch([pa.array(item[copies[part]]), pa.array(place[part]), pa.array(doc[copies[part]])], ["item", "place", "doc_id"])
+                part = copies[k : k + (1 << 16)]
+                yield pa.record_batch(
+                    [pa.array(x) for x in (item[part], place[k : k + len(part)], doc[part], size[part], rest[part])],
+                    ["item", "place", "doc_id", "size", "rest"],
+                )
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs = batch["docs"].flatten()
+            ids, sizes, rest = (docs.field(k).to_numpy(False) for k in range(3))
+            bounds = np.cumsum([0, *np.diff(batch["docs"].offsets.to_numpy())])
+            kept = [ids[a:b][_partnered(sizes[a:b], rest[a:b], percent)] for a, b in zip(bounds[:-1], bounds[1:])]
+            kept = [np.sort(x) for x in kept if len(x)]
+            yield pa.record_batch([pa.array(kept, pa.list_(pa.int64()))], ["docs"])
 
-    dealt = sets.mapInArrow(deal, "item long, place long, doc_id long").repartition("item", "place")
-    met = dealt.groupBy("item", "place").agg(F.collect_set("doc_id").alias("docs")).where(F.size("docs") > 1)
-    return met.select(F.array_sort("docs").alias("docs")).select(F.xxhash64("docs").alias("block"), F.explode("docs").alias("doc_id")).distinct()
+    dealt = sets.mapInArrow(deal, "item long, place long, doc_id long, size long, rest long").repartition("item", "place")
+    met = dealt.groupBy("item", "place").agg(F.collect_list(F.struct("doc_id", "size", "rest")).alias("docs")).where(F.size("docs") > 1)
+    return met.select("docs").mapInArrow(meet, "docs array<long>").select(F.xxhash64("docs").alias("block"), F.explode("docs").alias("doc_id")).distinct()
 
 
 def similar_rows(sizes: np.ndarray, row: np.ndarray, column: np.ndarray, percent: int) -> np.ndarray:
@@ -161,8 +184,9 @@ def ngram_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     signed = stage(_signatures(texts, words, percent, common), f"{folder}/signatures")
     named = signed.where("doc_id is not null and set_id is not null")
     firsts = stage(named.groupBy("set_id").agg(F.min("doc_id").alias("first_id")), f"{folder}/firsts")
-    sets = named.where(F.size("leading") > 0).join(firsts, "set_id").where("doc_id = first_id").select("doc_id", "leading")
-    blocks = stage(_blocks(sets), f"{folder}/blocks")
+    sets = named.where(F.size("leading") > 0).join(firsts, "set_id").where("doc_id = first_id")
+    sets = sets.select("doc_id", "n_shingles", "leading").dropDuplicates(["doc_id"])
+    blocks = stage(_blocks(sets, percent), f"{folder}/blocks")
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
