@@ -29,6 +29,7 @@ def _odd(n: int, seed: int) -> np.ndarray:
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_SIGN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 _BYTE = _odd(256, 11)[_LOWER]
@@ -50,12 +51,15 @@ def slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         low = high
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash of each word, its first byte, and for each row the number of words before it, with the total last)."""
+def word_hashes(data: np.ndarray, bounds: np.ndarray, signs: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash of each word, its first byte, and for each row the number of words before it, with the total last).
+
+    Without ``signs``, ASCII characters other than letters and digits part words as white space does.
+    """
     global _PLACE
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(bounds), np.int64)
-    inside = ~_SPACE[data]
+    inside = ~(_SPACE if signs else _SIGN)[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
