@@ -9,6 +9,8 @@ matrix with its own transpose.  Only the blocks of it that can hold a link are c
   alone), so only texts that do are put into a block together.
 * Of those, only the texts stay that have a partner whose size and whose n-grams
   beyond the shared one could still add up to a link.
+* A bitmap with the parity of each column group follows, a fraction of a text's size: where two differ,
+  their n-grams differ at least once. So only texts near enough by it bring all their n-grams.
 * An n-gram that leads very many texts is dealt to a grid of blocks, each with a
   bounded number of rows, so no task and no row count grows with the square of a group.
 * A block adds up its overlaps over ranges of columns and drops the rows whose
@@ -44,23 +46,49 @@ def _leading(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1
 
 
+def parity_bits(found: np.ndarray) -> bytes:
+    """Whether an odd number of items falls into each of 2^k places, about as many as there are items."""
+    places = max(64, 1 << int(len(found) - 1).bit_length()) if len(found) else 64
+    at = ((found >> np.uint64(20)) & np.uint64(places - 1)).astype(np.int64)
+    return np.packbits((np.bincount(at, minlength=places) & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def near_by_parity(sizes: np.ndarray, parities: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which pairs of sets can be similar enough: sets differ in at least as many items as their parities in places."""
+    least = min(map(len, parities))
+    folded = [np.bitwise_xor.reduce(x.reshape(-1, least), axis=0) for x in parities]
+    bits = np.unpackbits(np.array(folded), axis=1).astype(np.float32)
+    odd = bits.sum(axis=1)
+    apart = odd[:, None] + odd[None, :] - 2 * (bits @ bits.T)
+    both = sizes[:, None] + sizes[None, :]
+    able = (100 + percent) * (both - apart) >= 2 * percent * both
+    np.fill_diagonal(able, False)
+    return able
+
+
 def _signatures(texts: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """``(doc_id, n_shingles, set_id, leading)`` per row of ``texts(doc_id, text)``."""
+    """``(doc_id, n_shingles, set_id, leading, parity)`` per row of ``texts(doc_id, text)``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, leading = [], [], []
+            sizes, ids, leading, parity = [], [], [], []
             for found in shingle_sets(batch["text"], words):
                 sizes.append(len(found))
                 ids.append(found.sum().tobytes() + mix(found).sum().tobytes() if len(found) else None)
                 order = np.lexsort((found, common[found & np.uint64(CELLS - 1)]))
                 leading.append(found[order[: _leading(len(found), percent)]].view(np.int64))
+                parity.append(parity_bits(found))
             yield pa.record_batch(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(leading, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "leading"],
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(leading, pa.list_(pa.int64())), pa.array(parity, pa.binary())],
+                ["doc_id", "n_shingles", "set_id", "leading", "parity"],
             )
 
-    return texts.mapInArrow(sign, "doc_id long, n_shingles long, set_id binary, leading array<long>")
+    return texts.mapInArrow(sign, "doc_id long, n_shingles long, set_id binary, leading array<long>, parity binary")
+
+
+def _as_blocks(lists: DataFrame) -> DataFrame:
+    """``(block, doc_id)`` for ``lists(docs)`` of ascending ids; equal lists are one block."""
+    return lists.select(F.xxhash64("docs").alias("block"), F.explode("docs").alias("doc_id")).distinct()
 
 
 def _partnered(sizes: np.ndarray, rest: np.ndarray, percent: int) -> np.ndarray:
@@ -107,7 +135,21 @@ def _blocks(sets: DataFrame, percent: int) -> DataFrame:
 
     dealt = sets.mapInArrow(deal, "item long, place long, doc_id long, size long, rest long").repartition("item", "place")
     met = dealt.groupBy("item", "place").agg(F.collect_list(F.struct("doc_id", "size", "rest")).alias("docs")).where(F.size("docs") > 1)
-    return met.select("docs").mapInArrow(meet, "docs array<long>").select(F.xxhash64("docs").alias("block"), F.explode("docs").alias("doc_id")).distinct()
+    return _as_blocks(met.select("docs").mapInArrow(meet, "docs array<long>"))
+
+
+def _near_blocks(blocks: DataFrame, percent: int) -> DataFrame:
+    """``blocks(block, doc_id, n_shingles, parity)`` parted into texts that can be linked, directly or through others; lone ones go."""
+
+    def part(table: pa.Table) -> pa.Table:
+        ids = table["doc_id"].to_numpy()
+        able = near_by_parity(table["n_shingles"].to_numpy(), [np.frombuffer(x.as_buffer(), np.uint8) for x in table["parity"]], percent)
+        groups: dict[int, list[int]] = {}
+        for row, root in spanning_links(able):
+            groups.setdefault(root, [root]).append(row)
+        return pa.table({"docs": pa.array([np.sort(ids[rows]) for rows in groups.values()], pa.list_(pa.int64()))})
+
+    return _as_blocks(blocks.groupBy("block").applyInArrow(part, "docs array<long>"))
 
 
 def similar_rows(sizes: np.ndarray, row: np.ndarray, column: np.ndarray, percent: int) -> np.ndarray:
@@ -185,8 +227,9 @@ def ngram_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     named = signed.where("doc_id is not null and set_id is not null")
     firsts = stage(named.groupBy("set_id").agg(F.min("doc_id").alias("first_id")), f"{folder}/firsts")
     sets = named.where(F.size("leading") > 0).join(firsts, "set_id").where("doc_id = first_id")
-    sets = sets.select("doc_id", "n_shingles", "leading").dropDuplicates(["doc_id"])
-    blocks = stage(_blocks(sets, percent), f"{folder}/blocks")
+    sets = stage(sets.select("doc_id", "n_shingles", "leading", "parity").dropDuplicates(["doc_id"]), f"{folder}/sets")
+    blocks = _blocks(sets.select("doc_id", "n_shingles", "leading"), percent)
+    blocks = stage(_near_blocks(blocks.join(sets.select("doc_id", "n_shingles", "parity"), "doc_id"), percent), f"{folder}/blocks")
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
