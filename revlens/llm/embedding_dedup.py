@@ -20,19 +20,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
-from revlens.llm.hashed_text import mix
 from revlens.llm.ngram_join import spanning_links
 from revlens.session import stage, work_dir
 from revlens.sources.tables import read_table
 
 SAMPLE = 20_000
 CODEWORDS = 16
-CELL_ROWS = 1024
+CELL_ROWS = 2048
 _KEY = ["label", "size", "key_a", "key_b"]
 
 
-def _unit(column: pa.Array) -> np.ndarray:
-    rows = np.array(column.to_pylist(), np.float64)
+def _unit(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of equal length as rows of length 1, in double precision."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    rows = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -84,7 +86,8 @@ def _visits(points: DataFrame, books: dict[int, tuple[np.ndarray, np.ndarray]],
                 cell = pa.array((a * CODEWORDS + b).astype(np.int32))
                 yield pa.record_batch([*taken.columns, cell, pa.array((a == home_a[row]) & (b == home_b[row]))], [*batch.schema.names, "cell", "lives"])
 
-    return points.mapInArrow(visit, "label long, size int, point long, copies long, embedding array<double>, cell int, lives boolean")
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in points.schema)
+    return points.mapInArrow(visit, f"{fields}, cell int, lives boolean")
 
 
 def _verify(visits: DataFrame, cosine: float, folder: str) -> DataFrame:
@@ -101,15 +104,14 @@ def _verify(visits: DataFrame, cosine: float, folder: str) -> DataFrame:
         asks = table["asks"].to_numpy()
         table = table.select(["point", "copies", "embedding"])
         ask, live = table.filter(pa.array(asks)), table.filter(pa.array(~asks))
-        if not len(ask) or not len(live):
-            return pa.table({"point": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "other": pa.array([], pa.int64())})
         ids, others = ask["point"].to_numpy(), live["point"].to_numpy()
-        linked = (_unit(ask["embedding"]) @ _unit(live["embedding"]).T >= cosine) & (ids[:, None] != others[None, :])
-        count = linked @ live["copies"].to_numpy()
-        nodes, place = np.unique(np.concatenate([ids, others]), return_inverse=True)
-        row, column = np.nonzero(linked)
+        row, column = np.zeros((2, 0), np.int64)
+        if len(ids) and len(others):
+            row, column = np.nonzero((_unit(ask["embedding"]) @ _unit(live["embedding"]).T >= cosine) & (ids[:, None] != others[None, :]))
+        count = np.bincount(row, live["copies"].to_numpy()[column], len(ids)).astype(np.int64)
+        nodes, place = np.unique(np.concatenate([ids[row], others[column]]), return_inverse=True)
         both = np.zeros((len(nodes), len(nodes)), bool)
-        both[place[row], place[len(ids) + column]] = True
+        both[place[: len(row)], place[len(row) :]] = True
         ends = np.array(spanning_links(both | both.T), np.int64).reshape(-1, 2)
         some = count > 0
         return pa.table({
@@ -132,7 +134,8 @@ def embedding_classes(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     """
     spark = vectors.sparkSession
     folder = work_dir(spark, "embeddings")
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"), F.col("embedding").cast("array<double>").alias("embedding"))
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"), F.col("embedding").cast(kind).alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     usable = F.coalesce(finite & F.col("label").isNotNull() & F.col("vec_id").isNotNull(), F.lit(False))
     named = rows.withColumns({"size": F.size("embedding"), "key_a": F.when(usable, F.xxhash64("embedding")), "key_b": F.when(usable, F.xxhash64(F.lit(1), "embedding"))})
