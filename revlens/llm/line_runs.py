@@ -106,7 +106,7 @@ def drop_repeated_lines(docs: DataFrame, batches: int = 4, min_length: int = 10)
     ``doc_id`` are one document.  Further columns stay as they are; an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    docs = docs.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
+    docs = docs.drop("n_lines", "n_dropped").withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     shares = [k / batches for k in range(1, batches)]
     bounds = sorted(set(texts.agg(F.percentile_approx("doc_id", shares)).first()[0] or [])) if shares else []

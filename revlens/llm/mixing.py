@@ -113,7 +113,7 @@ def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None =
     for side in SIDES:
         large = sizes.groupBy(side).agg(F.sum("n_words").alias("n")).where(F.col("n") >= LEAST_SHARE * total)
         names[side] = {r[0] for r in large.select(side).collect() if r[0] is not None} | set((targets or {}).get(side, ()))
-    group = {f"{s}_group": F.when(F.col(s).isin(*names[s]), F.col(s)).otherwise(F.lit(_OTHER)) if names[s] else F.lit(_OTHER) for s in SIDES}
+    group = {f"mixed by {s}": F.when(F.col(s).isin(*names[s]), F.col(s)).otherwise(F.lit(_OTHER)) if names[s] else F.lit(_OTHER) for s in SIDES}
     keys = list(group)
     cells = sizes.withColumns(group).groupBy(*keys).agg(F.sum("n_words").alias("words")).toPandas()
     words = cells["words"].to_numpy(float)
@@ -133,7 +133,7 @@ def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None =
         shares.append(own / max(own.sum(), 1e-300))
     cells["kept_with"] = rake(words, sides, shares, keep * words.sum()) / np.maximum(words, 1)
     rows = [(*(str(v) for v in r[:3]), float(r[4])) for r in cells.itertuples(index=False)]
-    rates = spark.createDataFrame(rows, ", ".join(f"{k} string" for k in keys) + ", kept_with double")
+    rates = spark.createDataFrame(rows, ", ".join(f"`{k}` string" for k in keys) + ", kept_with double")
     chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
     drawn = marked.drop("kept_with").withColumns(group).join(F.broadcast(rates), keys, "left").drop(*keys)
     drawn = drawn.withColumn("kept_with", F.when(F.col("n_words") > 0, F.col("kept_with")).otherwise(1.0))
