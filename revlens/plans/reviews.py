@@ -1,18 +1,17 @@
-"""The prepared review tables of one data folder, built once per Spark session.
+"""The prepared review tables of one data folder, built once per Spark session and state of its files.
 
 Almost every job starts from the same three steps: collapse copies and set
 invalid scores aside, enrich the clean reviews, and assign the
 train/test/validation split.  :class:`ReviewTables` runs each step once per
-session and data folder, writes its result as parquet under the checkpoint
+session, data folder and state of the input files, writes its result as parquet under the checkpoint
 directory, and serves later jobs from those files, which is what a data team
 does with its curated tables.
 """
 
 from __future__ import annotations
 
-import os
 import threading
-from functools import cached_property
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +46,7 @@ PREPARED_COLUMNS = [
 ]
 
 _lock = threading.Lock()
-_registry: dict[tuple[str, str], "ReviewTables"] = {}
+_registry: dict[tuple[str, str], tuple[tuple, "ReviewTables"]] = {}
 
 
 class ReviewTables:
@@ -59,17 +58,28 @@ class ReviewTables:
         self.root = work_dir(spark, "reviews")
         # Fitted models and other derived tables, keyed by the job that made them.
         self.cache: dict[tuple, object] = {}
+        self._built: dict[str, DataFrame] = {}
+        self._building = threading.RLock()
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "ReviewTables":
-        key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+        """The tables of ``data_dir`` as its files are now; new, changed or removed files give new tables."""
+        key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+        state = tables.input_state(spark, data_dir)
         with _lock:
-            found = _registry.get(key)
-            if found is None or found.spark is not spark:
+            known, found = _registry.get(key, (None, None))
+            if found is None or found.spark is not spark or known != state:
                 found = cls(spark, data_dir)
-                _registry[key] = found
+                _registry[key] = (state, found)
             return found
 
+    def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table ``name``, written by the first caller while others wait."""
+        with self._building:
+            if name not in self._built:
+                self._built[name] = stage(build(), f"{self.root}/{name}")
+            return self._built[name]
+
     # Raw inputs -----------------------------------------------------------
     def feed(self) -> DataFrame:
         return tables.read_feed(self.spark, self.data_dir)
@@ -87,7 +97,7 @@ class ReviewTables:
         return tables.read_city_gazetteer(self.spark, self.data_dir)
 
     # Curated tables -------------------------------------------------------
-    @cached_property
+    @property
     def checked(self) -> DataFrame:
         """Deduplicated feed with its ``review_status`` column.
 
@@ -95,7 +105,7 @@ class ReviewTables:
         so pruning would save almost nothing, while a partitioned write sorts
         every task's rows by the partition column.
         """
-        return stage(cleaning.check_reviews(self.feed()), f"{self.root}/checked")
+        return self._once("checked", lambda: cleaning.check_reviews(self.feed()))
 
     @property
     def clean(self) -> DataFrame:
@@ -106,7 +116,7 @@ class ReviewTables:
     def quarantine(self) -> DataFrame:
         return cleaning.quarantine_rows(self.checked)
 
-    @cached_property
+    @property
     def prepared(self) -> DataFrame:
         """Enriched clean reviews with their split and coverage flags.
 
@@ -114,6 +124,9 @@ class ReviewTables:
         whose hotel, activity level or nationality is unseen in train into
         ``dropped``.
         """
+        return self._once("prepared", self._prepare)
+
+    def _prepare(self) -> DataFrame:
         clean = self.clean
         drawn = clean.withColumn("drawn_split", holdout_split(clean))
         enriched = enrich(drawn, self.patterns(), self.overrides(), self.gazetteer())
@@ -121,8 +134,7 @@ class ReviewTables:
         flagged = coverage_flags(enriched, COVERAGE_KEYS, seen_rows=seen)
         any_missing = F.col("missing_hotel") | F.col("missing_activity") | F.col("missing_nationality")
         split = F.when(F.col("drawn_split") == TRAIN, F.lit(TRAIN)).when(any_missing, F.lit(DROPPED)).otherwise(F.col("drawn_split"))
-        table = flagged.select(*PREPARED_COLUMNS, "drawn_split", *COVERAGE_KEYS.keys(), split.alias("split"))
-        return stage(table, f"{self.root}/prepared")
+        return flagged.select(*PREPARED_COLUMNS, "drawn_split", *COVERAGE_KEYS.keys(), split.alias("split"))
 
     def split_rows(self, *splits: str) -> DataFrame:
         return self.prepared.where(F.col("split").isin(*splits))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revlens import schema as S
@@ -22,6 +23,13 @@ def read_table(
     return reader.parquet(table_path(data_dir, name))
 
 
+def input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """What tells one state of the input tables from another: the number of their files, and a hash of paths, sizes and times."""
+    names = "hotel_reviews,review_corrections,country_continents,continent_overrides,city_gazetteer"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{data_dir.rstrip('/')}/{{{names}}}.parquet")
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw review feed ``hotel_reviews``, repeated rows included."""
     return read_table(spark, data_dir, "hotel_reviews", S.FEED_SCHEMA)

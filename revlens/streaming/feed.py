@@ -27,7 +27,9 @@ from revlens.operators import cleaning
 from revlens.operators.grouping import exact_mean
 from revlens.session import work_dir
 
-FEED_FILES = "hotel_reviews.parquet"
+FEED_FILES = "*.parquet"
+# A pattern that only the feed's own name fits: unlike a plain path, it may be one file or a folder of part files.
+FEED_PATTERN = "hotel_reviews.parque[t]"
 
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 MEMORY_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -105,7 +107,7 @@ def streamed_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feed of ``data_dir`` as a stream and return the clean review table."""
     out = work_dir(spark, "stream-ingest")
-    run_stream_ingest(spark, data_dir, out)
+    run_stream_ingest(spark, f"{data_dir.rstrip('/')}/{FEED_PATTERN}", out)
     return streamed_clean(spark, out)
 
 
@@ -157,5 +159,5 @@ def latest_daily_scores(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-day review counts and mean scores kept up to date from the feed stream."""
     out = work_dir(spark, "stream-daily")
-    run_stream_daily_scores(spark, data_dir, out)
+    run_stream_daily_scores(spark, f"{data_dir.rstrip('/')}/{FEED_PATTERN}", out)
     return latest_daily_scores(spark, out)
