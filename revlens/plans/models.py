@@ -17,7 +17,7 @@ from revlens.operators import effects as E
 from revlens.operators.joins import small_side
 from revlens.operators.splits import TEST, TRAIN, VALIDATION
 from revlens.plans.reviews import ReviewTables
-from revlens.session import stage
+from revlens.session import stage, work_dir
 
 # Keys of the effects models, in the order models add them.
 HOTEL, ACTIVITY, DAY, CITY, CONTINENT, NATIONALITY = range(6)
@@ -49,16 +49,16 @@ def _rows(rt: ReviewTables) -> DataFrame:
 
 
 def effect_grid(rt: ReviewTables, lambdas: list[float] | None = None) -> E.EffectGrid:
-    """The fitted grid of the tuned models; the full penalty grid is reused when present."""
+    """The fitted grid of the tuned models; the full penalty grid is reused when it holds the penalties asked for."""
+    lambdas = list(PENALTIES if lambdas is None else lambdas)
     full = rt.cache.get(("effects", tuple(PENALTIES)))
-    if full is not None:
+    if full is not None and set(lambdas) <= set(PENALTIES):
         return full
-    lambdas = list(PENALTIES if lambdas is None else lambdas)
     key = ("effects", tuple(lambdas))
     if key not in rt.cache:
         rt.cache[key] = E.fit_effect_grid(
             _rows(rt), S.SCORE, MODEL_KEYS, list(TUNED_MODELS.values()), lambdas,
-            f"{rt.root}/effects-{len(lambdas)}", "split", TRAIN,
+            f"{rt.root}/effects-{len(rt.cache)}", "split", TRAIN,
         )
     return rt.cache[key]
 
@@ -134,6 +134,16 @@ def sequential_effects(spark: SparkSession, data_dir: str, lam: float = DEFAULT_
     return _effect_rows(grid, FIVE_KEY, lam)
 
 
+def hotel_address_effects(spark: SparkSession, data_dir: str, lam: float = DEFAULT_PENALTY) -> DataFrame:
+    """The five-key model's effects with hotels told apart by address, so two hotels of one name have their own."""
+    rt = ReviewTables.of(spark, data_dir)
+    rows = _rows(rt).withColumn(S.HOTEL_ADDRESS, F.trim(S.HOTEL_ADDRESS))
+    keys = [S.HOTEL_ADDRESS, *(MODEL_KEYS[k] for k in FIVE_KEY[1:])]
+    chain = list(range(len(keys)))
+    grid = E.fit_effect_grid(rows, S.SCORE, keys, [chain], [lam], work_dir(spark, "address-effects"), "split", TRAIN)
+    return _effect_rows(grid, chain, lam)
+
+
 def continent_model_effects(spark: SparkSession, data_dir: str, lam: float = DEFAULT_PENALTY) -> DataFrame:
     """The model whose fifth key is the reviewer continent; no continent is one level."""
     grid = effect_grid(ReviewTables.of(spark, data_dir), [lam])
