@@ -70,18 +70,20 @@ def penalized_spline(
 ) -> list[tuple[float, float, float, float, float]]:
     """Fit a smooth curve through weighted points; return ``(x, fit, se, lower, upper)`` rows.
 
+    A weight says how precise a point is; it stays one observation, so the band
+    narrows with the number of points and their precision, not with the sum of weights.
     Points with a NULL ``x`` or ``y`` are ignored.  Fewer distinct ``x``
     values than four give no curve.
     """
     pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    rng = pts.agg(F.min(x).alias("lo"), F.max(x).alias("hi"), F.count_distinct(x).alias("nx")).first()
+    rng = pts.agg(F.min(x).alias("lo"), F.max(x).alias("hi"), F.count_distinct(x).alias("nx"), F.count(F.lit(1)).alias("n")).first()
     if rng["lo"] is None or rng["nx"] < 4:
         return []
     lo, hi = float(rng["lo"]), float(rng["hi"])
     xc, yc = F.col(x).cast("double"), F.col(y).cast("double")
     wc = F.col(w).cast("double") if w else F.lit(1.0)
     # One aggregate keyed by (a, b): Gram entries for a, b >= 0, B'Wy for b = -1,
-    # y'Wy for a = b = -1, and the total weight for a = b = -2.
+    # and y'Wy for a = b = -1.
     basis = local_basis(xc, lo, hi, k)
     pairs = F.flatten(
         F.transform(basis, lambda p: F.transform(basis, lambda q: F.struct(p["i"].alias("a"), q["i"].alias("b"), (p["v"] * q["v"]).alias("val"))))
@@ -89,7 +91,6 @@ def penalized_spline(
     singles = F.transform(basis, lambda p: F.struct(p["i"].alias("a"), F.lit(-1).alias("b"), (p["v"] * yc).alias("val")))
     totals = F.array(
         F.struct(F.lit(-1).alias("a"), F.lit(-1).alias("b"), (yc * yc).alias("val")),
-        F.struct(F.lit(-2).alias("a"), F.lit(-2).alias("b"), F.lit(1.0).alias("val")),
     )
     entries = pts.select(wc.alias("_w"), F.explode(F.concat(pairs, singles, totals)).alias("e"))
     sums = entries.groupBy(F.col("e.a").alias("a"), F.col("e.b").alias("b")).agg(
@@ -97,17 +98,16 @@ def penalized_spline(
     ).collect()
     g = np.zeros((k, k))
     r = np.zeros(k)
-    sw = yy = 0.0
+    yy = 0.0
+    n = rng["n"]
     for row in sums:
         a_, b_, t = row["a"], row["b"], float(row["total"])
         if a_ >= 0 and b_ >= 0:
             g[a_, b_] += t
         elif a_ >= 0:
             r[a_] += t
-        elif a_ == -1:
-            yy = t
         else:
-            sw = t
+            yy = t
 
     d = np.diff(np.eye(k), n=2, axis=0)
     pen = d.T @ d
@@ -119,11 +119,11 @@ def penalized_spline(
         beta = inv @ r
         edf = float(np.trace(inv @ g))
         rss = max(yy - 2 * beta @ r + beta @ g @ beta, 0.0)
-        if sw - edf <= 0:
+        if n - edf <= 0:
             continue
-        gcv = sw * rss / (sw - edf) ** 2
+        gcv = n * rss / (n - edf) ** 2
         if best is None or gcv < best[0]:
-            best = (gcv, beta, inv, rss / (sw - edf))
+            best = (gcv, beta, inv, rss / (n - edf))
     if best is None:
         return []
     _, beta, inv, sigma2 = best

@@ -45,7 +45,7 @@ def smooth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     ).checkpoint(eager=True)
     series = [
         ("daily_mean_score", days, "mean", "n", True),
-        ("daily_volume", days, "n", "n", True),
+        ("daily_volume", days, "n", None, True),
         ("negative_words_vs_score", hotels, "neg", None, False),
         ("positive_words_vs_score", hotels, "pos", None, False),
     ]

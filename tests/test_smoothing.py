@@ -16,7 +16,7 @@ def _dense_fit(x, y, w, k=10, n_grid=80):
     b = smoothing.basis_matrix(x, lo, hi, k)
     g = b.T @ (w[:, None] * b)
     r = b.T @ (w * y)
-    yy, sw = float(w @ (y * y)), float(w.sum())
+    yy, n = float(w @ (y * y)), len(x)
     d = np.diff(np.eye(k), n=2, axis=0)
     pen = d.T @ d
     best = None
@@ -25,11 +25,11 @@ def _dense_fit(x, y, w, k=10, n_grid=80):
         beta = inv @ r
         edf = float(np.trace(inv @ g))
         rss = max(yy - 2 * beta @ r + beta @ g @ beta, 0.0)
-        if sw - edf <= 0:
+        if n - edf <= 0:
             continue
-        gcv = sw * rss / (sw - edf) ** 2
+        gcv = n * rss / (n - edf) ** 2
         if best is None or gcv < best[0]:
-            best = (gcv, beta, inv, rss / (sw - edf))
+            best = (gcv, beta, inv, rss / (n - edf))
     _, beta, inv, sigma2 = best
     grid = np.linspace(lo, hi, n_grid)
     bg = smoothing.basis_matrix(grid, lo, hi, k)
@@ -55,6 +55,18 @@ def test_spline_matches_dense_design_matrix(spark):
         assert lower == pytest.approx(f - smoothing.Z95 * s) and upper == pytest.approx(f + smoothing.Z95 * s)
 
 
+def test_band_holds_the_true_curve(spark):
+    rng = np.random.default_rng(8)
+    inside = []
+    for _ in range(6):
+        x = np.arange(200.0)
+        reviews = rng.integers(100, 300, x.size)
+        y = np.sin(x / 30) + rng.normal(0, 1, x.size) / np.sqrt(reviews)
+        df = spark.createDataFrame([(float(a), float(b), float(c)) for a, b, c in zip(x, y, reviews)], "x double, y double, w double")
+        inside += [lower <= np.sin(gx / 30) <= upper for gx, _, _, lower, upper in smoothing.penalized_spline(df, "x", "y", "w")]
+    assert 0.85 < np.mean(inside) <= 1
+
+
 def test_spline_reproduces_a_straight_line(spark):
     x = np.linspace(-5, 20, 200)
     y = 2.5 - 0.4 * x
