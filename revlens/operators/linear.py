@@ -81,8 +81,11 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def standardize(df: DataFrame, cols: list[str], keep: list[str], prefix: str = "z_") -> DataFrame:
-    """Centre each column and divide by its sample standard deviation (NULL if constant)."""
-    m = moments(df, cols)
+    """Centre each column and divide by its sample standard deviation (NULL if constant).
+
+    Mean and deviation come from the rows where every column is present; a missing value stays NULL.
+    """
+    m = moments(complete_rows(df, cols), cols)
     out = [F.col(k) for k in keep]
     for i, c in enumerate(cols):
         sd = float(np.sqrt(m.cov[i, i])) if np.isfinite(m.cov[i, i]) else 0.0

@@ -2,7 +2,7 @@
 
 The predictors are reviewer activity, the day count and the stored review
 total of train and test reviews (see :func:`revlens.plans.splitting.pcr_input`);
-rows missing any of them are left out.  Correlations and the scaled PCA
+rows missing any of them are left out of the fits but keep their place in the results.  Correlations and the scaled PCA
 describe the predictors; the regression uses the centred, unscaled ones.
 """
 
@@ -38,14 +38,14 @@ _PCR_INPUT = f"""WITH {ENRICHED_SPLIT_CTE},
 pin AS (SELECT e.review_id, s.split, e.total_number_of_reviews_reviewer_has_given AS activity, e.n_days,
                e.total_number_of_reviews AS total_reviews, e.reviewer_score
         FROM enriched e JOIN splits s USING (review_id)
-        WHERE s.split IN ('train', 'test') AND e.n_days IS NOT NULL
-          AND e.total_number_of_reviews_reviewer_has_given IS NOT NULL AND e.total_number_of_reviews IS NOT NULL)"""
+        WHERE s.split IN ('train', 'test') AND e.n_days IS NOT NULL),
+full_rows AS (SELECT * FROM pin WHERE activity IS NOT NULL AND total_reviews IS NOT NULL)"""
 
 CORRELATION_MATRIX_SQL = (
     _PCR_INPUT
     + ",\nst AS (SELECT "
     + ", ".join(f"covar_samp({a}, {b}) AS c_{a}_{b}" for a in PREDICTORS for b in PREDICTORS)
-    + " FROM pin)\n"
+    + " FROM full_rows)\n"
     + "\nUNION ALL\n".join(
         f"SELECT '{a}' AS row_var, '{b}' AS col_var, CASE WHEN c_{a}_{a} * c_{b}_{b} > 0 "
         f"THEN c_{a}_{b} / sqrt(c_{a}_{a} * c_{b}_{b}) END AS corr FROM st"
@@ -57,17 +57,19 @@ CORRELATION_MATRIX_SQL = (
 
 def standardize_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each input row's predictors centred and divided by their sample standard deviation."""
-    return L.standardize(_inputs(spark, data_dir), PREDICTORS, [S.REVIEW_ID])
+    return L.standardize(pcr_input(spark, data_dir), PREDICTORS, [S.REVIEW_ID])
 
 
 STANDARDIZE_PREDICTORS_SQL = (
     _PCR_INPUT
     + "\nSELECT review_id, "
     + ", ".join(
-        f"CASE WHEN stddev_samp({c}) OVER () > 0 THEN ({c} - avg({c}) OVER ()) / stddev_samp({c}) OVER () END AS z_{c}"
+        f"CASE WHEN s_{c} > 0 THEN ({c} - m_{c}) / s_{c} END AS z_{c}"
         for c in PREDICTORS
     )
-    + " FROM pin"
+    + " FROM pin, (SELECT "
+    + ", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in PREDICTORS)
+    + " FROM full_rows)"
 )
 
 
