@@ -67,26 +67,19 @@ def position(*order: Column) -> Column:
     return F.row_number().over(Window.orderBy(*order)).cast("int")
 
 
-# Tables up to this many rows are ranked by one window in one task; larger
-# ones are ranked per range partition (:func:`with_places`).
-SINGLE_TASK_RANK_ROWS = 2_000_000
-
 # A ranking: output column, sort order, and the value columns whose equal
 # values share a place (a rank), or None for a row number.
 Place = tuple[str, list[Column], list[str] | None]
 
 
-def with_places(
-    df: DataFrame, places: list[Place], single_task_rows: int = SINGLE_TASK_RANK_ROWS
-) -> DataFrame:
+def with_places(df: DataFrame, places: list[Place]) -> DataFrame:
     """``df`` with one column per ranking: each row's 1-based place over the whole table.
 
     With tie columns the place is the rank (1 + the number of rows strictly
     before it, rows with equal values sharing a place); without, it is the row
     number, and the order should be total.
 
-    The rows are counted once.  A table within ``single_task_rows`` is ranked
-    by plain windows.  A larger one is sorted by range partitioning and
+    The table is computed once.  It is sorted by range partitioning and
     materialised so the partition bounds stay fixed; each partition is
     numbered on its own and shifted by the rows of the partitions before it,
     and only one count per partition reaches the driver.  For a rank the
@@ -95,13 +88,9 @@ def with_places(
     attached back to the rows by value.
     """
     checkpoint_root(df.sparkSession)
-    small = df.limit(single_task_rows + 1).count() <= single_task_rows
-    out = df
+    out = df.checkpoint(eager=True)
     for out_col, order, tie_cols in places:
-        if small:
-            fn = F.rank() if tie_cols else F.row_number()
-            out = out.withColumn(out_col, fn.over(Window.orderBy(*order)).cast("int"))
-        elif tie_cols:
+        if tie_cols:
             out = _ranged_rank(out, out_col, order, tie_cols)
         else:
             out = _ranged_row_number(out, out_col, order)

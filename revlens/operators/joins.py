@@ -1,53 +1,22 @@
-"""Joins of a large row table to a small lookup table, broadcast only when proven small.
-
-Lookup tables here are sized by the number of distinct levels of a key
-(hotels, nationalities, dates, activity levels), not by the number of rows.
-Broadcasting such a table keeps the large side where it is: no shuffle of the
-rows, and a hot key costs nothing extra.  The size is not assumed, though: the
-lookup table's rows are counted first, and only a table within the bound is
-broadcast.  A larger one falls back to an ordinary shuffle join, which adaptive
+"""Joins of a large row table to a lookup table with one row per level of a key.
+
+The lookup table is written first, so Spark knows its size in bytes when it plans the
+join: it broadcasts a small one, and joins a large one by a shuffle, which adaptive
 execution splits further when one key is skewed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from revlens.session import checkpoint_root
-
-# Lookup tables with more rows than this are joined by shuffle, not broadcast.
-# They hold a key and one or two values, so the bound keeps a broadcast to a
-# few tens of megabytes per executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def small_side(
-    table: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, materialize: bool = True
-) -> DataFrame:
-    """``table`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    With ``materialize`` the table is checkpointed first (to the session's
-    checkpoint directory), so counting it and broadcasting it do not compute it
-    twice, and its lineage is cut.  A table that is already a cheap read (a
-    written table, or one filtered from it) is counted as it is.
-    """
-    fixed = table
-    if materialize:
-        checkpoint_root(table.sparkSession)
-        fixed = table.checkpoint(eager=True)
-    if fixed.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(fixed)
-    return fixed
-
-
-def attach(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: str | list[str] | Column,
-    how: str = "left",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-    materialize: bool = True,
-) -> DataFrame:
+
+from revlens.session import stage, work_dir
+
+
+def small_side(table: DataFrame, materialize: bool = True) -> DataFrame:
+    """``table`` written and read back, or as it is when it already is a written table."""
+    return stage(table, work_dir(table.sparkSession, "lookup")) if materialize else table
+
+
+def attach(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "left", materialize: bool = True) -> DataFrame:
     """Join ``lookup`` (at most one row per key) to ``rows``, keeping every row of ``rows``."""
-    return rows.join(small_side(lookup, max_rows, materialize), on, how)
+    return rows.join(small_side(lookup, materialize), on, how)

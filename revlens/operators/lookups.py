@@ -2,8 +2,7 @@
 
 Both lookups run on the *distinct* values of the looked-up column, which are few
 (countries, hotel addresses) however many reviews there are, and the result is
-joined back to the reviews by equality, as a broadcast when its counted size
-allows (see :mod:`revlens.operators.joins`) and a shuffle join when it does not.
+joined back to the reviews by equality (see :mod:`revlens.operators.joins`).
 """
 
 from __future__ import annotations
@@ -14,9 +13,6 @@ from pyspark.sql import functions as F
 from revlens.functions.text import split_words
 from revlens.operators.joins import small_side
 
-# Pattern tables above this many rows are not broadcast.
-MAX_BROADCAST_PATTERNS = 100_000
-
 
 def pattern_lookup(
     values: DataFrame,
@@ -38,8 +34,6 @@ def pattern_lookup(
         F.concat(F.lit("(?iu)"), F.col(pattern_col)).alias("_rx"),
         F.col(label_col).alias("_label"),
     )
-    if patterns.count() <= MAX_BROADCAST_PATTERNS:
-        rx = F.broadcast(rx)
     matches = distinct.join(rx, F.expr(f"regexp_like(`{value_col}`, _rx)"), "inner")
     labelled = matches.groupBy(value_col).agg(
         F.count(F.lit(1)).alias("_n"), F.first("_label").alias("_label")

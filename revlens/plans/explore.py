@@ -233,15 +233,15 @@ FROM clean GROUP BY 1"""
 def nationality_by_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nationalities, exactly as stored, ranked by mean review score."""
     g = grouping.mean_count(_clean(spark, data_dir), [S.NATIONALITY], S.SCORE)
-    pos = grouping.position(F.col("mean_score").desc_nulls_last(), F.col(S.NATIONALITY).asc_nulls_last())
-    return g.select(S.NATIONALITY, "mean_score", "n_reviews", pos.alias("position"))
+    placed = grouping.with_place(g, "position", F.col("mean_score").desc_nulls_last(), F.col(S.NATIONALITY).asc_nulls_last())
+    return placed.select(S.NATIONALITY, "mean_score", "n_reviews", "position")
 
 
 def nationality_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nationalities, exactly as stored, ranked by number of clean reviews."""
     g = grouping.mean_count(_clean(spark, data_dir), [S.NATIONALITY], S.SCORE)
-    pos = grouping.position(F.col("n_reviews").desc(), F.col(S.NATIONALITY).asc_nulls_last())
-    return g.select(S.NATIONALITY, "n_reviews", "mean_score", pos.alias("position"))
+    placed = grouping.with_place(g, "position", F.col("n_reviews").desc(), F.col(S.NATIONALITY).asc_nulls_last())
+    return placed.select(S.NATIONALITY, "n_reviews", "mean_score", "position")
 
 
 NATIONALITY_BY_MEAN_SQL = f"""WITH {CLEAN_CTE},

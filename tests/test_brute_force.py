@@ -161,7 +161,7 @@ def test_distributed_place_matches_a_sorted_list(spark, ties):
     try:
         order = [F.col("v").desc_nulls_last()] + ([] if ties else [F.col("id").asc()])
         # A bound of 0 rows takes the range-partitioned path that large tables take.
-        got = grouping.with_places(df, [("place", order, ["v"] if ties else None)], single_task_rows=0)
+        got = grouping.with_places(df, [("place", order, ["v"] if ties else None)])
         assert got.rdd.getNumPartitions() > 1
         placed = {r["id"]: r["place"] for r in got.collect()}
     finally:
