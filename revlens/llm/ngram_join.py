@@ -37,6 +37,8 @@ from revlens.sources.tables import read_table
 
 BLOCK_ROWS = 512
 _COLUMNS = 4096
+FILTER_BITS = 1 << 27
+"""The filter that keeps texts out of a shuffle has 16 places for each text wanted, and never more than this (16 MB)."""
 
 
 def _leading(size: int, percent: int) -> int:
@@ -209,6 +211,26 @@ def _links(blocks: DataFrame, percent: int) -> DataFrame:
     return blocks.groupBy("block").applyInArrow(compare, "a long, b long")
 
 
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts(doc_id, text)`` whose id is in ``ids(doc_id)``; a bitmap of hashed ids keeps most others from being shuffled."""
+    places = min(max(1 << 15, 1 << (16 * ids.count()).bit_length()), FILTER_BITS)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(places))
+    parts = ids.select(place.alias("place")).groupBy(F.shiftright("place", 15).alias("part"))
+    bits = np.zeros((places >> 15, 4096), np.uint8)
+    for row in parts.agg(F.bitmap_construct_agg(F.col("place").bitwiseAND(F.lit((1 << 15) - 1))).alias("bits")).toLocalIterator():
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    wanted = texts.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["place"].to_numpy()
+            found = (wanted.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1
+            yield batch.select(["doc_id", "text"]).filter(pa.array(found.astype(bool)))
+
+    near = texts.where("doc_id is not null").withColumn("place", place).mapInArrow(keep, "doc_id long, text string")
+    return near.join(ids, "doc_id", "leftsemi")
+
+
 def ngram_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` per row of ``docs(doc_id, text)``.
 
@@ -241,7 +263,7 @@ def ngram_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
                     yield pa.record_batch([batch["doc_id"][start : start + len(held)], pa.array(held, pa.binary())], ["doc_id", "items"])
                     start, held, size = start + len(held), [], 0
 
-    met = texts.join(blocks.select("doc_id").distinct(), "doc_id", "leftsemi")
+    met = _texts_of(texts, stage(blocks.select("doc_id").distinct(), f"{folder}/met"))
     spelt = met.mapInArrow(spell, "doc_id long, items binary")
     components = connected_components(_links(blocks.join(spelt, "doc_id"), percent))
     classes = firsts.join(components, firsts["first_id"] == components["node"], "left")
