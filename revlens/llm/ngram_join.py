@@ -10,7 +10,8 @@ matrix with its own transpose.  Only the blocks of it that can hold a link are c
 * Of those, only the texts stay that have a partner whose size and whose n-grams
   beyond the shared one could still add up to a link.
 * A bitmap with the parity of each column group follows, a fraction of a text's size: where two differ,
-  their n-grams differ at least once. So only texts near enough by it bring all their n-grams.
+  their n-grams differ at least once. So only texts near enough by it are compared in full.
+* Blocks that overlap become one while they are small, so most texts are shipped once.
 * An n-gram that leads very many texts is dealt to a grid of blocks, each with a
   bounded number of rows, so no task and no row count grows with the square of a group.
 * A block adds up its overlaps over ranges of columns and drops the rows whose
@@ -87,8 +88,20 @@ def _signatures(texts: DataFrame, words: int, percent: int, common: np.ndarray)
 
 
 def _as_blocks(lists: DataFrame) -> DataFrame:
-    """``(block, doc_id)`` for ``lists(docs)`` of ascending ids; equal lists are one block."""
-    return lists.select(F.xxhash64("docs").alias("block"), F.explode("docs").alias("doc_id")).distinct()
+    """``(block, first, doc_id)`` for ``lists(docs)`` of ascending ids; equal lists are one block, named also by its first id."""
+    return lists.select(F.xxhash64("docs").alias("block"), F.element_at("docs", 1).alias("first"), F.explode("docs").alias("doc_id")).distinct()
+
+
+def _merged(blocks: DataFrame) -> DataFrame:
+    """``(block, doc_id)`` with blocks that share texts as one, where all they reach is at most ``BLOCK_ROWS`` texts.
+
+    Near copies share many n-grams, so each would otherwise go to many overlapping blocks.
+    Larger groups keep their blocks.
+    """
+    groups = connected_components(blocks.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
+    small = groups.groupBy("component").count().where(F.col("count") <= BLOCK_ROWS).select("component")
+    small = groups.join(small, "component").select(F.col("node").alias("doc_id"), F.xxhash64(F.array("component")).alias("group"))
+    return blocks.join(small, "doc_id", "left").select(F.coalesce("group", "block").alias("block"), "doc_id").distinct()
 
 
 def _partnered(sizes: np.ndarray, rest: np.ndarray, percent: int) -> np.ndarray:
@@ -190,12 +203,12 @@ def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
     return found
 
 
-def _links(blocks: DataFrame, percent: int) -> DataFrame:
-    """Links ``(a, b)`` within each block of ``(block, doc_id, items)``."""
+def _links(blocks: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` within each block of ``(block, doc_id, text)``; texts take less room on their way than their n-grams."""
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["items"]]
+        sets = [found for texts in table["text"].chunks for found in shingle_sets(texts, words)]
         sizes = np.array([len(x) for x in sets])
         items, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         row = np.repeat(np.arange(len(sets)), sizes)
@@ -229,21 +242,10 @@ def ngram_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     sets = named.where(F.size("leading") > 0).join(firsts, "set_id").where("doc_id = first_id")
     sets = stage(sets.select("doc_id", "n_shingles", "leading", "parity").dropDuplicates(["doc_id"]), f"{folder}/sets")
     blocks = _blocks(sets.select("doc_id", "n_shingles", "leading"), percent)
-    blocks = stage(_near_blocks(blocks.join(sets.select("doc_id", "n_shingles", "parity"), "doc_id"), percent), f"{folder}/blocks")
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            start, held, size = 0, [], 0
-            for found in shingle_sets(batch["text"], words):
-                held.append(found.tobytes())
-                size += len(held[-1])
-                if size > 8 << 20 or start + len(held) == len(batch):
-                    yield pa.record_batch([batch["doc_id"][start : start + len(held)], pa.array(held, pa.binary())], ["doc_id", "items"])
-                    start, held, size = start + len(held), [], 0
-
+    blocks = stage(_near_blocks(blocks.join(sets.select("doc_id", "n_shingles", "parity"), "doc_id"), percent), f"{folder}/near")
+    blocks = stage(_merged(blocks), f"{folder}/blocks")
     met = texts.join(blocks.select("doc_id").distinct(), "doc_id", "leftsemi")
-    spelt = met.mapInArrow(spell, "doc_id long, items binary")
-    components = connected_components(_links(blocks.join(spelt, "doc_id"), percent))
+    components = connected_components(_links(blocks.join(met, "doc_id"), words, percent))
     classes = firsts.join(components, firsts["first_id"] == components["node"], "left")
     classes = classes.select("set_id", F.coalesce("component", "first_id").alias("class_id"))
     return signed.join(classes, "set_id", "left").select(
