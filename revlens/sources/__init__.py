@@ -8,9 +8,10 @@ from revlens.sources.tables import (
     read_feed,
     read_table,
 )
-from revlens.sources.delimited import read_delimited, write_delimited
+from revlens.sources.delimited import load_delimited, read_delimited, write_delimited
 
 __all__ = [
+    "load_delimited",
     "read_city_gazetteer",
     "read_continent_overrides",
     "read_continent_patterns",

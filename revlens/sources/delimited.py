@@ -2,8 +2,8 @@
 
 Text fields keep their padding (the feed's nationalities carry a space on each
 side), so white-space trimming is turned off in both directions; Spark's CSV
-writer trims by default.  ``NA`` stands for a missing value and timestamps are
-ISO-8601 in UTC.
+writer trims by default.  ``NA`` stands for a missing value, also where it was a
+text, and timestamps are ISO-8601 in UTC.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revlens.session import stage
+
 BAD_LINE = "_bad_line"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -44,10 +46,11 @@ def read_delimited(
     """Read delimited text against a declared schema.
 
     Returns ``(rows, bad_lines)``: the lines that fit the schema as typed rows,
-    and the raw text of every line that does not (wrong field count, or a value
-    that does not parse as its column's type), so that nothing is dropped
-    silently.  The text is read line by line, so files split across tasks; each
-    file's header line is skipped.
+    and the raw text of every line that does not (wrong field count, a value
+    that does not parse as its column's type, or a quote left open), so that
+    nothing is dropped silently.  The text is read line by line, so files split
+    across tasks; a row whose text holds a line break is therefore reported, all
+    its lines, and never returned in part.  Each file's header line is skipped.
     """
     with_bad = T.StructType(schema.fields + [T.StructField(BAD_LINE, T.StringType())])
     header = sep.join(schema.fieldNames())
@@ -62,8 +65,19 @@ def read_delimited(
     parsed = lines.select(
         F.col("value").alias("line"), F.from_csv(F.col("value"), with_bad.simpleString(), options).alias("_r")
     )
-    rows = parsed.where(F.col(f"_r.{BAD_LINE}").isNull()).select(
+    quotes = F.length("line") - F.length(F.replace("line", F.lit(_COMMON_OPTIONS["quote"]), F.lit("")))
+    fits = F.col(f"_r.{BAD_LINE}").isNull() & (quotes % 2 == 0)
+    rows = parsed.where(fits).select(
         *[F.col(f"_r.{f.name}").alias(f.name) for f in schema.fields]
     )
-    bad = parsed.where(F.col(f"_r.{BAD_LINE}").isNotNull()).select("line")
+    bad = parsed.where(~fits).select("line")
     return rows, bad
+
+
+def load_delimited(
+    spark: SparkSession, path: str, schema: T.StructType, bad_path: str, sep: str = ";"
+) -> DataFrame:
+    """The rows of delimited text that fit the schema; the other lines are written to the table ``bad_path``."""
+    rows, bad = read_delimited(spark, path, schema, sep)
+    stage(bad, bad_path)
+    return rows

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from revlens import schema as S
 from revlens.plans import prepare
 from revlens.plans.reviews import ReviewTables
-from revlens.sources import read_delimited, read_feed, write_delimited
+from revlens.sources import load_delimited, read_delimited, read_feed, write_delimited
 from revlens.streaming import feed
 from tests.conftest import data_dir
 
@@ -41,6 +41,16 @@ def test_delimited_reports_bad_lines(spark):
     assert bad.count() == 2
 
 
+def test_text_with_a_line_break_is_reported_and_never_cut(spark):
+    """The rows are made up for the test."""
+    path = tempfile.mkdtemp(prefix="broken-text-")
+    source = spark.createDataFrame([(1, "one\ntwo"), (2, 'say "hi"; go'), (3, "x")], "a int, b string")
+    write_delimited(source, path + "/t")
+    rows = load_delimited(spark, path + "/t", source.schema, path + "/bad")
+    assert sorted(tuple(r) for r in rows.collect()) == [(2, 'say "hi"; go'), (3, "x")]
+    assert sorted(r.line for r in spark.read.parquet(path + "/bad").collect()) == ['1;"one', 'two"']
+
+
 def test_batch_ingest_rerun_is_stable(spark):
     folder = data_dir("odd")
     out = tempfile.mkdtemp(prefix="ingest-")
