@@ -16,6 +16,7 @@ from revlens import schema as S
 from revlens.operators import effects as E
 from revlens.operators.joins import small_side
 from revlens.operators.splits import TEST, TRAIN, VALIDATION
+from revlens.plans.common import SPLIT_CTE
 from revlens.plans.reviews import ReviewTables
 from revlens.session import stage, work_dir
 
@@ -217,6 +218,16 @@ def tuned_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tuned(ReviewTables.of(spark, data_dir))
 
 
+def continent_model_effects_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the reviewer's continent or nationality is the better fifth key, each model at its tuned penalty."""
+    rt = ReviewTables.of(spark, data_dir)
+    n_scored = rt.test.count()
+    return _tuned(rt).where(F.col("model").isin("m7", "m7_bis")).select(
+        "model", F.element_at(F.split("keys", ","), -1).alias("fifth_key"), "best_lambda", "test_rmse",
+        F.lit(n_scored).cast("long").alias("n_scored"),
+    )
+
+
 def _holdout(rt: ReviewTables) -> DataFrame:
     key = ("holdout",)
     if key not in rt.cache:
@@ -453,3 +464,8 @@ HOTEL_EFFECT_RMSE_SQL = _simple_sql(
 SELECT 'm2' AS model, sqrt(avg((te.reviewer_score - mu_t.mu - coalesce(he.effect, 0)) ^ 2)) AS rmse, count(*) AS n_scored
 FROM te CROSS JOIN mu_t LEFT JOIN he ON he.hotel_name IS NOT DISTINCT FROM te.hotel_name"""
 )
+
+CONTINENT_MODEL_EFFECTS_RMSE_SQL = f"""WITH tuned AS ({TUNED_MODELS_SQL}), held_out AS (WITH {SPLIT_CTE} SELECT split FROM splits)
+SELECT model, string_split(keys, ',')[-1] AS fifth_key, best_lambda, test_rmse,
+       (SELECT count(*) FROM held_out WHERE split = 'test') AS n_scored
+FROM tuned WHERE model IN ('m7', 'm7_bis')"""
