@@ -47,3 +47,9 @@ def split_words(col: Column | str) -> Column:
     """Split text at every single space character; empty words are kept."""
     c = F.col(col) if isinstance(col, str) else col
     return F.split(c, " ", -1)
+
+
+def first_item(col: Column | str, items: list[str]) -> Column:
+    """The first of ``items`` that stands in single quotes in the text, spaces around it aside; NULL if none does."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.nullif(F.regexp_extract(c, f"' *({'|'.join(items)}) *'", 1), F.lit(""))

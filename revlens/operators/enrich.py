@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens import schema as S
-from revlens.functions.text import parse_count_word, parse_mdy_date
+from revlens.functions.text import first_item, parse_count_word, parse_mdy_date
 from revlens.operators.joins import attach
 from revlens.operators.lookups import exact_override, last_word_match, pattern_lookup
 
@@ -39,13 +39,26 @@ def date_and_days(reviews: DataFrame) -> DataFrame:
     )
 
 
+# What the tags say about a stay.
+TRIPS = ["Leisure trip", "Business trip"]
+PARTIES = [
+    "Solo traveler", "Couple", "Group", "Travelers with friends", "Family with young children",
+    "Family with older children",
+]
+
+
+def trip_and_party(reviews: DataFrame) -> DataFrame:
+    """``reviews`` with ``trip`` and ``party``, each the first fitting item of the tags; NULL if none fits."""
+    return reviews.withColumns({S.TRIP: first_item(S.TAGS, TRIPS), S.PARTY: first_item(S.TAGS, PARTIES)})
+
+
 def enrich(
     reviews: DataFrame, patterns: DataFrame, overrides: DataFrame, gazetteer: DataFrame
 ) -> DataFrame:
-    """``reviews`` with date, day count, continent and city; one row out per row in."""
+    """``reviews`` with date, day count, trip, party, continent and city; one row out per row in."""
     continents = nationality_continents(reviews, patterns, overrides)
     cities = address_cities(reviews, gazetteer)
-    out = date_and_days(reviews)
+    out = trip_and_party(date_and_days(reviews))
     out = attach(out, continents, S.NATIONALITY)
     out = attach(out, cities, S.HOTEL_ADDRESS)
     return out

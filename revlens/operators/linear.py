@@ -116,6 +116,7 @@ class Components:
     names: list[str]
     eigenvalues: np.ndarray
     loadings: np.ndarray  # column c is component c + 1
+    varies: np.ndarray  # False for constant columns, which add nothing to a score
 
 
 def principal_components(df: DataFrame, cols: list[str]) -> Components:
@@ -129,7 +130,7 @@ def principal_components(df: DataFrame, cols: list[str]) -> Components:
         for j in idx:
             corr[i, j] = m.cov[i, j] / (sd[i] * sd[j])
     vals, vecs = _oriented_eig(corr)
-    return Components(list(cols), vals, vecs)
+    return Components(list(cols), vals, vecs, ok)
 
 
 def loadings_frame(spark, comps: Components) -> DataFrame:
@@ -153,12 +154,13 @@ def variance_frame(spark, comps: Components) -> DataFrame:
 
 
 def component_scores(z: DataFrame, comps: Components, keep: list[str], prefix: str = "z_") -> DataFrame:
-    """Each row's coordinates ``pc1..pcp``: standardised values times the loadings."""
+    """Each row's coordinates ``pc1..pcp``: standardised values times the loadings; NULL where a value is missing."""
     out = [F.col(k) for k in keep]
     for c in range(len(comps.names)):
         expr = F.lit(0.0)
         for v, name in enumerate(comps.names):
-            expr = expr + F.coalesce(F.col(prefix + name), F.lit(0.0)) * F.lit(float(comps.loadings[v, c]))
+            if comps.varies[v]:
+                expr = expr + F.col(prefix + name) * F.lit(float(comps.loadings[v, c]))
         out.append(expr.alias(f"pc{c + 1}"))
     return z.select(*out)
 
@@ -166,13 +168,22 @@ def component_scores(z: DataFrame, comps: Components, keep: list[str], prefix: s
 # Principal component regression -------------------------------------------------
 
 
-def pcr_coefficients(mean_x: np.ndarray, mean_y: float, sxx: np.ndarray, sxy: np.ndarray) -> list[tuple[float, np.ndarray]]:
-    """``(intercept, beta)`` for 0..p components of the unscaled predictor covariance.
+def pcr_coefficients(
+    mean_x: np.ndarray, mean_y: float, sxx: np.ndarray, sxy: np.ndarray, scaled: bool = False
+) -> list[tuple[float, np.ndarray]]:
+    """``(intercept, beta)`` for 0..p components of the predictor covariance ``sxx``.
 
     ``beta(a) = sum_{c <= a} v_c (v_c . sxy) / d_c`` over eigenpairs ``(d_c, v_c)``
     of ``sxx`` by decreasing ``d_c``; components with ``d_c <= 0`` add nothing.
+    With ``scaled``, the components are those of the predictors divided by their
+    standard deviations (a constant one counts as 0); ``beta`` still applies to the predictors as they are.
     """
     p = len(mean_x)
+    if scaled:
+        sd = np.sqrt(np.diag(sxx))
+        per_sd = np.divide(1.0, sd, out=np.zeros(p), where=sd > 0)
+        fits = pcr_coefficients(np.zeros(p), mean_y, sxx * np.outer(per_sd, per_sd), sxy * per_sd)
+        return [(float(mean_y - mean_x @ (beta * per_sd)), beta * per_sd) for _, beta in fits]
     vals, vecs = _oriented_eig(sxx)
     out = []
     beta = np.zeros(p)
@@ -226,11 +237,11 @@ def pooled(n: np.ndarray, mean: np.ndarray, css: np.ndarray) -> tuple[float, np.
     return total, m, c
 
 
-def pcr_cv_errors(fm: FoldMoments, p: int) -> list[float]:
+def pcr_cv_errors(fm: FoldMoments, p: int, scaled: bool = False) -> list[float]:
     """Cross-validated RMSEP for 0..p components.
 
     Each fold's model is fitted on the other folds' pooled moments (means,
-    covariance and axes refitted), and its squared error on the fold is a
+    covariance, scales and axes refitted), and its squared error on the fold is a
     quadratic form in the fold's own moments.  Zero components uses the
     leave-one-out value ``sqrt(var(y) n / (n - 1))``.
     """
@@ -242,7 +253,7 @@ def pcr_cv_errors(fm: FoldMoments, p: int) -> list[float]:
         sxx = c_t[:p, :p] / (n_t - 1)
         sxy = c_t[:p, p] / (n_t - 1)
         nf, mf, cf = fm.n[f], fm.mean[f], fm.css[f]
-        for a, (b0, beta) in enumerate(pcr_coefficients(m_t[:p], m_t[p], sxx, sxy)):
+        for a, (b0, beta) in enumerate(pcr_coefficients(m_t[:p], m_t[p], sxx, sxy, scaled)):
             if a == 0:
                 continue
             bias = mf[p] - b0 - mf[:p] @ beta

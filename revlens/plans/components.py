@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revlens import schema as S
 from revlens.operators import linear as L
-from revlens.operators.splits import VALIDATION, assign_folds
+from revlens.operators.splits import assign_folds
 from revlens.plans.common import ENRICHED_SPLIT_CTE
 from revlens.plans.reviews import ReviewTables
 from revlens.plans.splitting import pcr_input
@@ -99,10 +99,10 @@ def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.component_scores(z, comps, [S.REVIEW_ID])
 
 
-def _fit(df: DataFrame) -> list[tuple[float, np.ndarray]]:
+def _fit(df: DataFrame, scaled: bool = False) -> list[tuple[float, np.ndarray]]:
     m = L.moments(df, PREDICTORS + [TARGET])
     p = len(PREDICTORS)
-    return L.pcr_coefficients(m.mean[:p], m.mean[p], m.cov[:p, :p], m.cov[:p, p])
+    return L.pcr_coefficients(m.mean[:p], m.mean[p], m.cov[:p, :p], m.cov[:p, p], scaled)
 
 
 def _fit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,13 +120,13 @@ def pcr_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coefficients_frame(spark, _fit(_fit_rows(spark, data_dir)))
 
 
-def _cv(spark: SparkSession, data_dir: str) -> list[float]:
+def _cv(spark: SparkSession, data_dir: str, scaled: bool = False) -> list[float]:
     rt = ReviewTables.of(spark, data_dir)
-    key = ("pcr_cv",)
+    key = ("pcr_cv", scaled)
     if key not in rt.cache:
         rows = assign_folds(_fit_rows(spark, data_dir), FOLDS, FOLD_SEED)
         fm = L.fold_moments(rows, PREDICTORS, TARGET, "fold")
-        rt.cache[key] = L.pcr_cv_errors(fm, len(PREDICTORS))
+        rt.cache[key] = L.pcr_cv_errors(fm, len(PREDICTORS), scaled)
     return rt.cache[key]
 
 
@@ -146,24 +146,58 @@ def pcr_select_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(a, e)], "ncomp int, rmsep double")
 
 
+def chosen_fit(spark: SparkSession, data_dir: str) -> tuple[int, tuple[float, np.ndarray]]:
+    """The chosen component count and its intercept and coefficients; those of every count are written."""
+    a, _ = _chosen(_cv(spark, data_dir))
+    fits = _fit(_fit_rows(spark, data_dir))
+    stage(_coefficients_frame(spark, fits), f"{ReviewTables.of(spark, data_dir).root}/pcr_coefficients")
+    return a, fits[a]
+
+
+def _validation_rows(rt: ReviewTables) -> DataFrame:
+    return rt.validation.select(
+        F.col(S.ACTIVITY).alias("activity"), S.N_DAYS, F.col(S.STORED_TOTAL).alias("total_reviews"), TARGET
+    )
+
+
 def pcr_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component regression with the chosen count, fitted on train and test, scored on validation.
 
     The fitted coefficients are written beside the other model tables.
     """
     rt = ReviewTables.of(spark, data_dir)
-    a, _ = _chosen(_cv(spark, data_dir))
-    fits = _fit(_fit_rows(spark, data_dir))
-    stage(_coefficients_frame(spark, fits), f"{rt.root}/pcr_coefficients")
-    b0, beta = fits[a]
-    rows = L.complete_rows(
-        rt.prepared.where(F.col("split") == VALIDATION).select(
-            F.col(S.ACTIVITY).alias("activity"), S.N_DAYS, F.col(S.STORED_TOTAL).alias("total_reviews"), TARGET
-        ),
-        PREDICTORS,
-    )
+    a, (b0, beta) = chosen_fit(spark, data_dir)
+    rows = L.complete_rows(_validation_rows(rt), PREDICTORS)
     err = F.col(TARGET) - L.linear_prediction(b0, beta, PREDICTORS)
     return rows.agg(F.sqrt(F.avg(err * err)).alias("rmse"), F.count(F.lit(1)).alias("n_scored")).select(
         F.lit("pcr").alias("model"), F.lit("validation").alias("eval_split"), F.lit(a).alias("ncomp"),
         "rmse", "n_scored",
     )
+
+
+def scaled_pcr_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component regression on standardised predictors: for 0..3 components, the cross-validated error, whether
+    that count is chosen, and the error on the validation reviews that have all predictors.
+
+    Scaling keeps the predictor with the largest numbers from making up the first component by itself.
+    """
+    errors = _cv(spark, data_dir, scaled=True)
+    a, _ = _chosen(errors)
+    fits = _fit(_fit_rows(spark, data_dir), scaled=True)
+    preds = [L.linear_prediction(b0, beta, PREDICTORS) for b0, beta in fits]
+    complete = F.lit(True)
+    for c in PREDICTORS:
+        complete = complete & F.col(c).isNotNull()
+    sums = _validation_rows(ReviewTables.of(spark, data_dir)).agg(
+        F.count_if(complete).alias("n_scored"),
+        F.count_if(~complete).alias("n_unscored"),
+        *[F.sqrt(F.avg(F.when(complete, F.pow(F.col(TARGET) - p, 2)))).alias(f"rmse{k}") for k, p in enumerate(preds)],
+    )
+    rows = [
+        F.struct(
+            F.lit(k).alias("ncomp"), F.lit(e).alias("cv_rmsep"), F.lit(k == a).alias("chosen"),
+            F.col(f"rmse{k}").alias("validation_rmse"), "n_scored", "n_unscored",
+        )
+        for k, e in enumerate(errors)
+    ]
+    return sums.select(F.inline(F.array(*rows)))

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens import schema as S
+from revlens.operators import effects as E
+from revlens.operators import linear as L
 from revlens.plans import components, models
 from revlens.plans.reviews import ReviewTables
 from revlens.session import stage
@@ -44,3 +47,41 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return stage(board, f"{rt.root}/leaderboard")
 
+
+def final_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final models and the mean baseline on the validation reviews that all of them can score.
+
+    Here a level unseen in train, or a missing predictor, gives no prediction, so that each
+    model's ``n_unscored`` shows and the errors compare like with like.
+    """
+    rt = ReviewTables.of(spark, data_dir)
+    _, mu, effects = models.final_model(rt)
+    second_mu, second_effects = models.second_system(rt)
+    _, (intercept, beta) = components.chosen_fit(spark, data_dir)
+    keys = dict.fromkeys([S.SCORE, *models.MODEL_KEYS, *models.SECOND_KEYS])
+    rows = E.predict(rt.validation.select(*keys), mu, effects, "final").withColumnRenamed("n_unseen", "final_unseen")
+    rows = E.predict(rows, second_mu, second_effects, "second")
+    predictions = {
+        "m1": F.lit(mu),
+        "final": F.when(F.col("final_unseen") == 0, F.col("final")),
+        "s2_m4": F.when(F.col("n_unseen") == 0, F.col("second")),
+        "pcr": L.linear_prediction(intercept, beta, [S.ACTIVITY, S.N_DAYS, S.STORED_TOTAL]),
+    }
+    scored = rows.select(S.SCORE, *[p.cast("double").alias(f"p_{m}") for m, p in predictions.items()])
+    common = F.lit(True)
+    for m in predictions:
+        common = common & F.col(f"p_{m}").isNotNull()
+    sums = scored.agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.count_if(common).alias("n_common"),
+        *[F.count_if(F.col(f"p_{m}").isNull()).alias(f"n_{m}") for m in predictions],
+        *[F.sqrt(F.avg(F.when(common, F.pow(F.col(S.SCORE) - F.col(f"p_{m}"), 2)))).alias(f"rmse_{m}") for m in predictions],
+    )
+    models_out = [
+        F.struct(
+            F.lit(m).alias("model"), "n_reviews", F.col(f"n_{m}").alias("n_unscored"), "n_common",
+            F.col(f"rmse_{m}").alias("rmse"),
+        )
+        for m in predictions
+    ]
+    return sums.select(F.inline(F.array(*models_out)))

@@ -228,17 +228,26 @@ def continent_model_effects_rmse(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def _holdout(rt: ReviewTables) -> DataFrame:
-    key = ("holdout",)
+def final_model(rt: ReviewTables) -> tuple[float, float, list[tuple[str, DataFrame]]]:
+    """The five-key model at its tuned penalty: the penalty, the training mean and each key's written effects."""
+    key = ("final",)
     if key not in rt.cache:
         lam = _tuned(rt).where(F.col("model") == "m7_bis").first()["best_lambda"]
         grid = effect_grid(rt, PENALTIES)
-        tables = _effects_at(grid, FIVE_KEY, lam)
-        path = f"{rt.root}/final_model"
-        for j, t in zip(FIVE_KEY, tables):
-            stage(t, f"{path}/effects_{MODEL_KEYS[j]}")
+        effects = [
+            (MODEL_KEYS[j], stage(t, f"{rt.root}/final_model/effects_{MODEL_KEYS[j]}"))
+            for j, t in zip(FIVE_KEY, _effects_at(grid, FIVE_KEY, lam))
+        ]
+        rt.cache[key] = (lam, grid.mu, effects)
+    return rt.cache[key]
+
+
+def _holdout(rt: ReviewTables) -> DataFrame:
+    key = ("holdout",)
+    if key not in rt.cache:
+        lam, mu, effects = final_model(rt)
         rows = rt.validation.select(S.REVIEW_ID, S.SCORE, *MODEL_KEYS)
-        scored = E.predict(rows, grid.mu, [(MODEL_KEYS[j], t) for j, t in zip(FIVE_KEY, tables)])
+        scored = E.predict(rows, mu, effects)
         err = F.col(S.SCORE) - F.col("prediction")
         result = scored.agg(
             F.sqrt(F.avg(err * err)).alias("rmse"),
@@ -248,7 +257,7 @@ def _holdout(rt: ReviewTables) -> DataFrame:
             F.lit("final").alias("model"), F.lit("validation").alias("eval_split"),
             F.lit(float(lam)).alias("lambda"), "rmse", "n_scored", "n_unseen",
         )
-        rt.cache[key] = stage(result, f"{path}/validation_score")
+        rt.cache[key] = stage(result, f"{rt.root}/final_model/validation_score")
     return rt.cache[key]
 
 
@@ -257,6 +266,34 @@ def holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout(ReviewTables.of(spark, data_dir))
 
 
+TAG_MODELS = {"m7_bis": list(range(len(FIVE_KEY))), "m7_bis_tags": list(range(len(FIVE_KEY) + 2))}
+
+
+def trip_tag_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the kind of trip and the travel party improve the five-key model.
+
+    Both models are tuned on test and scored on validation from one set of sums per level.
+    The tuned effects of trip and party are written beside the other model tables.
+    """
+    rt = ReviewTables.of(spark, data_dir)
+    path = f"{rt.root}/tag_model"
+    keys = [*(MODEL_KEYS[k] for k in FIVE_KEY), S.TRIP, S.PARTY]
+    rows = rt.split_rows(TRAIN, TEST, VALIDATION)
+    grid = E.fit_effect_grid(rows, S.SCORE, keys, list(TAG_MODELS.values()), PENALTIES, path, "split", TRAIN)
+
+    def errors(split: str) -> DataFrame:
+        rmse = E.rmse_from_sse(F.col("sse"), F.col("n_scored")).alias("rmse")
+        return E.grid_sse(grid, TAG_MODELS, split).select("model", F.col("lam").alias("lambda"), rmse)
+
+    best = stage(_best(errors(TEST)).withColumnRenamed("rmse", "test_rmse"), f"{path}/best")
+    lam = best.where(F.col("model") == "m7_bis_tags").first()["lambda"]
+    for key, table in list(zip(keys, _effects_at(grid, TAG_MODELS["m7_bis_tags"], lam)))[-2:]:
+        stage(table, f"{path}/tuned_{key}")
+    return best.join(errors(VALIDATION), ["model", "lambda"]).select(
+        "model", F.col("lambda").alias("best_lambda"), "test_rmse", F.col("rmse").alias("validation_rmse")
+    )
+
+
 # Second system ----------------------------------------------------------------------------
 
 def _second_grid(rt: ReviewTables) -> E.EffectGrid:
@@ -275,6 +312,12 @@ def second_system_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _effect_rows(grid, SECOND_MODELS["s2_m4"], 0.0)
 
 
+def second_system(rt: ReviewTables) -> tuple[float, list[tuple[str, DataFrame]]]:
+    """The second system's full model: the training mean and each key's effects."""
+    grid = _second_grid(rt)
+    return grid.mu, list(zip(SECOND_KEYS, _effects_at(grid, SECOND_MODELS["s2_m4"], 0.0)))
+
+
 def second_system_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second system's nested models scored on test, and the full one on validation."""
     rt = ReviewTables.of(spark, data_dir)

@@ -12,16 +12,22 @@ from revlens.plans.reviews import ReviewTables
 from revlens.session import stage
 
 
+def split_repeats(rt: ReviewTables) -> tuple[DataFrame, DataFrame]:
+    """The repeated reviews with what they repeat, and the clean table without them; both are written once."""
+    key = ("repeats",)
+    if key not in rt.cache:
+        repeats = stage(find_repeats(rt.clean), f"{rt.root}/rescraped_repeats")
+        keep = rt.clean.join(small_side(repeats, materialize=False), S.REVIEW_ID, "left_anti")
+        rt.cache[key] = (repeats, stage(keep, f"{rt.root}/clean_without_repeats"))
+    return rt.cache[key]
+
+
 def dedupe_rescraped_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean reviews that repeat an earlier review's content, each with the review it repeats.
 
     The clean table without those repeats is written beside the other curated tables.
     """
-    rt = ReviewTables.of(spark, data_dir)
-    repeats = stage(find_repeats(rt.clean), f"{rt.root}/rescraped_repeats")
-    keep = rt.clean.join(small_side(repeats, materialize=False), S.REVIEW_ID, "left_anti")
-    stage(keep, f"{rt.root}/clean_without_repeats")
-    return repeats
+    return split_repeats(ReviewTables.of(spark, data_dir))[0]
 
 
 _CONTENT = ", ".join(S.CONTENT_COLUMNS)

@@ -43,6 +43,8 @@ PREPARED_COLUMNS = [
     S.REST,
     S.CONTINENT,
     S.CITY,
+    S.TRIP,
+    S.PARTY,
 ]
 
 _lock = threading.Lock()

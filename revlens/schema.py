@@ -12,6 +12,8 @@ STORED_TOTAL = "total_number_of_reviews"
 STORED_AVERAGE = "average_score"
 SCORE = "reviewer_score"
 DAYS_SINCE = "days_since_review"
+TAGS = "tags"
+NEGATIVE_REVIEW = "negative_review"
 INGESTED_AT = "ingested_at"
 NEGATIVE_WORDS = "review_total_negative_word_counts"
 POSITIVE_WORDS = "review_total_positive_word_counts"
@@ -22,6 +24,8 @@ N_DAYS = "n_days"
 REST = "rest"
 CONTINENT = "reviewer_continent"
 CITY = "hotel_city"
+TRIP = "trip"
+PARTY = "party"
 
 FEED_SCHEMA = T.StructType(
     [

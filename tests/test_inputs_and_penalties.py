@@ -61,5 +61,9 @@ def test_hotels_of_one_name_have_their_own_effects(spark):
 
 def test_rows_with_a_missing_predictor_keep_their_place(spark):
     folder = data_dir("odd")
-    rows = pcr_input(spark, folder).count()
-    assert components.standardize_predictors(spark, folder).count() == rows == components.pca_scores(spark, folder).count()
+    rows = pcr_input(spark, folder)
+    assert components.standardize_predictors(spark, folder).count() == rows.count()
+    missing = {r[S.REVIEW_ID] for r in rows.where("activity is null or total_reviews is null").collect()}
+    scores = components.pca_scores(spark, folder).collect()
+    assert len(scores) == rows.count() and missing
+    assert {r[S.REVIEW_ID] for r in scores if r.pc1 is None} == missing

@@ -14,6 +14,7 @@ MODULES = [
     "revlens.plans.splitting",
     "revlens.plans.models",
     "revlens.plans.quality",
+    "revlens.plans.hotels",
     "revlens.plans.components",
 ]
 
