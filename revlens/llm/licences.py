@@ -1,4 +1,4 @@
-"""Licence notices in texts, by the Dice coefficient of word bigrams with known notices.
+"""Licences and licence notices in texts, by the Dice coefficient of word bigrams with known notices.
 
 Texts and notices are compared as lower-case words without punctuation.  A notice may stand anywhere, also amid
 other words of a line: of all stretches of a text the one most similar to it counts.  A stretch can only be similar
@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -19,22 +20,66 @@ from pyspark.sql import functions as F
 from revlens.llm.hashed_text import mix, slices, word_hashes
 from revlens.sources.tables import read_table
 
-# Short notices that point to a licence, by SPDX identifier.
+def _gnu(name: str, version: str, work: str = "program") -> list[str]:
+    """The headers that the GNU licences ask for, with and without later versions, and a sentence that names the licence."""
+    terms = f"it under the terms of the GNU {name} as published by the Free Software Foundation"
+    rest = (
+        f"This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+        f"MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."
+    )
+    return [
+        f"This {work} is free software: you can redistribute it and/or modify {terms}, either version {version} of the License, or (at your option) any later version. {rest}",
+        f"This {work} is free software; you can redistribute it and/or modify {terms}; version {version} of the License. {rest}",
+        f"This work is licensed under the GNU {name}, version {version}.",
+    ]
+
+
+# Short notices and standard headers that point to a licence, by SPDX identifier.
 NOTICES = {
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+        'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. '
+        "See the License for the specific language governing permissions and limitations under the License.",
     ],
     "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at http://www.boost.org/LICENSE_1_0.txt)"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"
+    ],
+    "GPL-1.0": _gnu("General Public License", "1"),
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "LGPL-2.0": _gnu("Library General Public License", "2", "library"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "library"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3", "library"),
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ],
+    "OFL-1.1": ["This Font Software is licensed under the SIL Open Font License, Version 1.1."],
 }
 
 
+def full_texts() -> dict[str, list[str]]:
+    """The whole text of each licence in the folder ``licence_texts``, by SPDX identifier."""
+    folder = resources.files("revlens.llm") / "licence_texts"
+    return {f.name.removesuffix(".txt"): [f.read_text("utf-8")] for f in folder.iterdir() if f.name.endswith(".txt")}
+
+
+def all_notices() -> dict[str, list[str]]:
+    """Short notices, headers and whole texts."""
+    texts = full_texts()
+    return {name: NOTICES.get(name, []) + texts.get(name, []) for name in NOTICES.keys() | texts.keys()}
+
+
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _CELLS = 1 << 20
 
@@ -137,14 +182,15 @@ def _place(text: bytes, at: np.ndarray, first: int, last: int) -> tuple[int, int
     return start, stop
 
 
-def find_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, least: float = 0.8) -> DataFrame:
+def find_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None, least: float = 0.8) -> DataFrame:
     """``(doc_id, licence, dice, notices)`` per row of ``docs(doc_id, text)``.
 
     ``notices`` lists what was found as ``licence``, ``dice`` (at least ``least``), ``start`` and ``stop`` in bytes; the best
     of it is repeated beside it, ties by name.  A document without notices, a null or empty text has nulls
-    and an empty list.  Every row is judged by its own text; other columns are ignored.
+    and an empty list.  Every row is judged by its own text; other columns are ignored.  Without ``notices`` the
+    texts are searched for all known ones, whole licences among them.
     """
-    known = _known(notices)
+    known = _known(all_notices() if notices is None else notices)
     every, place = np.unique(np.concatenate([n.grams for n in known]), return_inverse=True)
     order = np.argsort(place, kind="stable")
     owner = np.repeat(np.arange(len(known)), [len(n.grams) for n in known])[order]
