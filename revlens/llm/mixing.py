@@ -7,7 +7,7 @@ probability with which each of its documents stays.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,47 +20,75 @@ from revlens.sources.tables import read_table
 
 SIDES = ["source", "lang", "topic"]
 TOPICS = 8
-TOPIC_SAMPLE = 5000
-"""Topics are fitted on so many documents, drawn by hash; every document gets one."""
-_WIDTH = 256
+TURNS = 20
 LEAST_SHARE = 0.001
 """Sources and languages with a smaller share of the words are weighted together, which bounds the number of cells."""
 _OTHER = "\x00other"
+_WIDTH = 256
+_UNIT = 1 << 30
+"""Vectors are summed as multiples of 1 / _UNIT, so the order of the sums doesn't matter."""
 
 
-def _profiles(column: pa.Array, weights: np.ndarray | None) -> Iterator[tuple[int, np.ndarray]]:
-    """(number of words, unit vector of hashed word counts) of each text."""
+def _counts(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(number of words, hashed word counts) of the texts, slice by slice."""
     for _, data, bounds in slices(column):
         words, _, before = word_hashes(data, bounds, signs=False)
         cell = (words >> np.uint64(56)).astype(np.int64)
         rows = np.repeat(np.arange(len(bounds) - 1), np.diff(before))
-        counts = np.bincount(rows * _WIDTH + cell, minlength=(len(bounds) - 1) * _WIDTH).reshape(-1, _WIDTH)
-        vectors = np.sqrt(counts) * (1 if weights is None else weights)
-        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-        yield from zip(np.diff(before).tolist(), vectors)
+        yield np.diff(before), np.bincount(rows * _WIDTH + cell, minlength=(len(bounds) - 1) * _WIDTH).reshape(-1, _WIDTH)
+
+
+def _vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    vectors = np.sqrt(counts) * weights
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+
+
+def _summed(profiles: DataFrame, sums: Callable[[np.ndarray], np.ndarray], topics: int) -> np.ndarray:
+    """``sums`` of the word counts, ``topics`` x _WIDTH whole numbers, added up over all profiles."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((topics, _WIDTH), np.int64)
+        for batch in batches:
+            total += sums(np.frombuffer(b"".join(batch["words"].to_pylist()), np.uint32).reshape(-1, _WIDTH))
+        place = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(place, pa.int64()), pa.array(total.ravel()[place], pa.int64())], ["place", "total"])
+
+    result = np.zeros(topics * _WIDTH, np.int64)
+    for row in profiles.select("words").mapInArrow(add, "place long, total long").groupBy("place").agg(F.sum("total").alias("total")).collect():
+        result[row["place"]] = row["total"]
+    return result.reshape(topics, _WIDTH)
 
 
 def fit_topics(docs: DataFrame, topics: int = TOPICS) -> tuple[np.ndarray, np.ndarray]:
-    """(weights of the word cells, topic centres) from a bounded sample, by spherical k-means from a fixed start."""
+    """(weights of the word cells, topic centres) from all documents, by spherical k-means from a fixed start."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([pa.array([v.tolist() for _, v in _profiles(batch["text"], None)], pa.list_(pa.float64()))], ["x"])
-
-    texts = docs.where("length(text) > 0").select("doc_id", F.col("text").cast("string").alias("text"))
-    total = max(texts.count(), 1)
-    near = F.pmod(F.xxhash64("doc_id"), F.lit(total)) < TOPIC_SAMPLE
-    rows = texts.where(near).select("text").mapInArrow(profile, "x array<double>").limit(2 * TOPIC_SAMPLE).collect()
-    sample = np.array([r["x"] for r in rows]).reshape(-1, _WIDTH)
-    weights = np.log((len(sample) + 1) / ((sample > 0).sum(axis=0) + 1)) + 0.1
-    sample = sample * weights
-    sample = np.unique(sample / np.maximum(np.linalg.norm(sample, axis=1, keepdims=True), 1e-12), axis=0)
-    centres = sample[np.random.default_rng(5).permutation(len(sample))[:topics]]
-    for _ in range(20 if len(sample) else 0):
-        nearest = (sample @ centres.T).argmax(axis=1)
-        for k in np.unique(nearest):
-            mean = sample[nearest == k].sum(axis=0)
-            centres[k] = mean / max(np.linalg.norm(mean), 1e-12)
+            rows = [c.tobytes() for sizes, counts in _counts(batch["text"]) for c in counts[sizes > 0].astype(np.uint32)]
+            yield pa.record_batch([pa.array(rows, pa.binary())], ["words"])
+
+    texts = docs.select(F.col("text").cast("string").alias("text")).where("length(text) > 0")
+    profiles = texts.mapInArrow(profile, "words binary").withColumn("hash", F.xxhash64("words"))
+    profiles = stage(profiles, work_dir(docs.sparkSession, "topics"))
+    size = profiles.count()
+    weights = np.log((size + 1) / (_summed(profiles, lambda x: (x > 0).sum(axis=0)[None], 1)[0] + 1)) + 0.1
+    first = [r["hash"] for r in profiles.select("hash").distinct().orderBy("hash").limit(topics).collect()]
+    start = profiles.where(F.col("hash").isin(first)).groupBy("hash").agg(F.min("words").alias("words")).orderBy("hash").collect()
+    centres = _vectors(np.array([np.frombuffer(r["words"], np.uint32) for r in start]).reshape(-1, _WIDTH), weights)
+    for _ in range(TURNS if len(centres) else 0):
+
+        def members(counts: np.ndarray, centres: np.ndarray = centres) -> np.ndarray:
+            vectors = _vectors(counts, weights)
+            nearest = (vectors @ centres.T).argmax(axis=1)
+            vectors = np.rint(vectors * _UNIT).astype(np.int64)
+            return np.array([vectors[nearest == k].sum(axis=0) for k in range(len(centres))])
+
+        sums = _summed(profiles, members, len(centres)).astype(float)
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        moved = np.where(length > 0, sums / np.maximum(length, 1), centres)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
     return weights, centres
 
 
@@ -70,9 +98,10 @@ def with_topics(docs: DataFrame, weights: np.ndarray, centres: np.ndarray) -> Da
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             topics, sizes = [], []
-            for size, vector in _profiles(batch["text"], weights):
-                topics.append(f"t{int((centres @ vector).argmax())}" if size and len(centres) else "none")
-                sizes.append(size)
+            for own, counts in _counts(batch["text"]):
+                nearest = (_vectors(counts, weights) @ centres.T).argmax(axis=1) if len(centres) else own
+                topics += [f"t{k}" if size and len(centres) else "none" for k, size in zip(nearest.tolist(), own.tolist())]
+                sizes += own.tolist()
             yield pa.record_batch([*batch.columns, pa.array(topics, pa.string()), pa.array(sizes, pa.int64())], [*batch.schema.names, "topic", "n_words"])
 
     docs = docs.drop("topic", "n_words").withColumn("text", F.col("text").cast("string"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from revlens.llm.mixing import mix_documents, rake
+from revlens.llm.mixing import fit_topics, mix_documents, rake
 from revlens.llm.quality import quality_of_documents
 from revlens.llm.toxicity import maximal_segments, toxicity_of_documents
 from tests.conftest import data_dir
@@ -62,3 +63,10 @@ def test_stages_take_odd_and_empty_tables(spark):
                 assert kept.count() == len(table), name
             else:
                 assert kept.count() <= len(table)
+
+
+def test_topics_follow_from_all_documents(spark):
+    docs = spark.range(12000).selectExpr("id as doc_id", "if(id % 3 = 0, 'apple pear', 'stone') as text")
+    weights, centres = fit_topics(docs)
+    expected = {round(math.log(12001 / (n + 1)) + 0.1, 9) for n in (0, 4000, 8000)}
+    assert {round(w, 9) for w in weights.tolist()} == expected and len(centres) == 2
