@@ -21,9 +21,8 @@ from revlens.sources.tables import read_table
 SIDES = ["source", "lang", "topic"]
 TOPICS = 8
 TURNS = 20
-LEAST_SHARE = 0.001
-"""Sources and languages with a smaller share of the words are weighted together, which bounds the number of cells."""
-_OTHER = "\x00other"
+LOCAL_CELLS = 200_000
+"""Up to so many cells are raked in memory, more as a table."""
 _WIDTH = 256
 _UNIT = 1 << 30
 """Vectors are summed as multiples of 1 / _UNIT, so the order of the sums doesn't matter."""
@@ -125,6 +124,54 @@ def rake(words: np.ndarray, sides: list[np.ndarray], targets: list[np.ndarray],
     return fitted
 
 
+def _with_shares(cells: DataFrame, side: str, given: dict[str, float] | None, evenness: float) -> DataFrame:
+    """``cells`` with the target share of their value of ``side``, as ``share of`` it."""
+    sums = cells.groupBy(F.col(side).alias("value")).agg(F.sum("words").alias("own"))
+    if given:
+        fixed = F.coalesce(*[F.when(F.col("value") == k, F.lit(float(v))) for k, v in given.items()])
+        sums = sums.withColumn("fixed", fixed)
+        listed, free = sums.agg(F.coalesce(F.sum("fixed"), F.lit(0.0)), F.coalesce(F.sum(F.when(F.col("fixed").isNull(), F.col("own"))), F.lit(0.0))).first()
+        share = F.coalesce("fixed", F.col("own") * (max(0.0, 1 - listed) / max(free, 1e-300)))
+    else:
+        share = F.pow("own", F.lit(1 - evenness))
+    total = sums.agg(F.sum(share)).first()[0] or 1.0
+    sums = sums.select("value", (share / total).alias(f"share of {side}"))
+    return cells.join(sums, F.col(side).eqNullSafe(F.col("value"))).drop("value")
+
+
+def _raked_locally(cells: DataFrame, total: float) -> DataFrame:
+    """``cells`` with their ``fitted`` words, by way of memory."""
+    rows = cells.orderBy(*SIDES).collect()
+    sides, shares = [], []
+    for side in SIDES:
+        place = {value: k for k, value in enumerate(dict.fromkeys(r[side] for r in rows))}
+        sides.append(np.array([place[r[side]] for r in rows], np.int64))
+        shares.append(np.zeros(len(place)))
+        shares[-1][sides[-1]] = [r[f"share of {side}"] for r in rows]
+    fitted = rake(np.array([r["words"] for r in rows], float), sides, shares, total)
+    kind = cells.select(*SIDES, "words", F.col("words").alias("fitted")).schema
+    return cells.sparkSession.createDataFrame([(*(r[s] for s in SIDES), r["words"], f) for r, f in zip(rows, fitted.tolist())], kind)
+
+
+def rake_table(cells: DataFrame, total: float, words: float, turns: int = 500) -> DataFrame:
+    """``cells`` with their ``fitted`` words as ``rake`` finds them, without a bound on the number of cells.
+
+    Each turn's table is written over the one before the last.
+    """
+    folder = work_dir(cells.sparkSession, "raking")
+    cells = stage(cells.withColumn("fitted", F.col("words") * (total / words)), f"{folder}/start")
+    for turn in range(turns):
+        cells = cells.withColumn("before", F.col("fitted"))
+        for side in SIDES:
+            sums = cells.groupBy(F.col(side).alias("value")).agg(F.sum("fitted").alias("sum"))
+            raised = F.when(F.col("sum") > 0, F.col("fitted") * (total * F.col(f"share of {side}") / F.col("sum"))).otherwise(F.col("fitted"))
+            cells = cells.join(sums, F.col(side).eqNullSafe(F.col("value"))).withColumn("fitted", F.least(raised, "words")).drop("value", "sum")
+        cells = stage(cells, f"{folder}/{turn % 2}")
+        if cells.agg(F.max(F.abs(F.col("fitted") - F.col("before")))).first()[0] <= 1e-9 * total:
+            break
+    return cells
+
+
 def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep: float = 0.75, evenness: float = 0.2, seed: int = 1) -> DataFrame:
     """The sampled rows of ``docs(doc_id, text, source, lang)`` with ``topic``, ``n_words`` and ``kept_with``, their probability.
 
@@ -135,36 +182,17 @@ def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None =
     """
     spark = docs.sparkSession
     marked = with_topics(docs, *fit_topics(docs))
-    sizes = marked.groupBy(*SIDES).agg(F.sum("n_words").alias("n_words")).where("n_words > 0")
-    sizes = stage(sizes, work_dir(spark, "mixing"))
-    total = sizes.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
-    names = {}
+    cells = marked.groupBy(*SIDES).agg(F.sum("n_words").cast("double").alias("words")).where("words > 0")
+    cells = stage(cells, work_dir(spark, "mixing"))
+    size, words = cells.agg(F.count("*"), F.coalesce(F.sum("words"), F.lit(0.0))).first()
     for side in SIDES:
-        large = sizes.groupBy(side).agg(F.sum("n_words").alias("n")).where(F.col("n") >= LEAST_SHARE * total)
-        names[side] = {r[0] for r in large.select(side).collect() if r[0] is not None} | set((targets or {}).get(side, ()))
-    group = {f"mixed by {s}": F.when(F.col(s).isin(*names[s]), F.col(s)).otherwise(F.lit(_OTHER)) if names[s] else F.lit(_OTHER) for s in SIDES}
-    keys = list(group)
-    cells = sizes.withColumns(group).groupBy(*keys).agg(F.sum("n_words").alias("words")).toPandas()
-    words = cells["words"].to_numpy(float)
-    sides, shares = [], []
-    for side, key in zip(SIDES, keys):
-        place, values = cells[key].factorize()
-        own = np.bincount(place, words, len(values)) / max(words.sum(), 1)
-        given = (targets or {}).get(side)
-        if given:
-            fixed = np.array([given.get(v, np.nan) for v in values])
-            free = np.isnan(fixed)
-            fixed[free] = own[free] / max(own[free].sum(), 1e-300) * max(0.0, 1 - np.nansum(fixed))
-            own = fixed
-        else:
-            own = own ** (1 - evenness)
-        sides.append(place)
-        shares.append(own / max(own.sum(), 1e-300))
-    cells["kept_with"] = rake(words, sides, shares, keep * words.sum()) / np.maximum(words, 1)
-    rows = [(*(str(v) for v in r[:3]), float(r[4])) for r in cells.itertuples(index=False)]
-    rates = spark.createDataFrame(rows, ", ".join(f"`{k}` string" for k in keys) + ", kept_with double")
+        cells = _with_shares(cells, side, (targets or {}).get(side), evenness)
+    rates = _raked_locally(cells, keep * words) if size <= LOCAL_CELLS else rake_table(cells, keep * words, words)
+    rates = rates.select(*[F.col(s).alias(f"mixed by {s}") for s in SIDES], (F.col("fitted") / F.col("words")).alias("kept_with"))
+    rates = F.broadcast(rates) if size <= LOCAL_CELLS else rates
     chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
-    drawn = marked.drop("kept_with").withColumns(group).join(F.broadcast(rates), keys, "left").drop(*keys)
+    same = [F.col(s).eqNullSafe(F.col(f"mixed by {s}")) for s in SIDES]
+    drawn = marked.drop("kept_with").join(rates, same, "left").drop(*[f"mixed by {s}" for s in SIDES])
     drawn = drawn.withColumn("kept_with", F.when(F.col("n_words") > 0, F.col("kept_with")).otherwise(1.0))
     return drawn.where(chance < F.col("kept_with"))
 

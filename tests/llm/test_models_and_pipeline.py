@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from revlens.llm import mixing
 from revlens.llm.mixing import fit_topics, mix_documents, rake
 from revlens.llm.quality import quality_of_documents
 from revlens.llm.toxicity import maximal_segments, toxicity_of_documents
@@ -70,3 +71,18 @@ def test_topics_follow_from_all_documents(spark):
     weights, centres = fit_topics(docs)
     expected = {round(math.log(12001 / (n + 1)) + 0.1, 9) for n in (0, 4000, 8000)}
     assert {round(w, 9) for w in weights.tolist()} == expected and len(centres) == 2
+
+
+def test_each_small_source_has_its_own_share(spark, monkeypatch):
+    text = "some words to count"
+    kind = "doc_id long, text string, source string, lang string"
+    rows = [(k, text, "large", None) for k in range(2000)] + [(k, text, f"small {k}", None) for k in range(2000, 3999)] + [(3999, text, None, None)]
+    shares = np.array([2000.0] + [1.0] * 2000) ** 0.8
+    one = np.zeros(2001, int)
+    words = np.array([8000.0] + [4.0] * 2000)
+    expected = rake(words, [np.arange(2001), one, one], [shares / shares.sum(), np.ones(1), np.ones(1)], 12000) / words
+    for cells in (mixing.LOCAL_CELLS, 10):
+        monkeypatch.setattr(mixing, "LOCAL_CELLS", cells)
+        found = {r.source: r.kept_with for r in mix_documents(spark.createDataFrame(rows, kind)).select("source", "kept_with").distinct().collect()}
+        assert len(found) == 2001 and np.isclose(found["large"], expected[0]) and expected[0] < 0.6
+        assert np.isclose(found[None], 1) and np.isclose(found["small 2000"], 1)
