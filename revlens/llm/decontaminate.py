@@ -1,7 +1,7 @@
 """Benchmark items that training documents hold, also as edited copies.
 
-Rare word triples of an item are its seeds.  A passage of a document where seeds of one item lie as they do in the
-item is aligned with it by Smith-Waterman, word by word, so changed, missing and added words only lower the score.
+Rare word triples of an item are its seeds, and all triples of a short one.  A passage of a document that holds a seed, and
+enough of the item's words to reach the required score, is aligned with it by Smith-Waterman, word by word, so changed, missing and added words only lower the score.
 Whether a triple is rare follows from how often its words occur in the corpus, not the triple itself;
 an item that was copied very often keeps its seeds.
 """
@@ -21,6 +21,8 @@ from revlens.llm.sketch import CELLS, cell_counts
 from revlens.sources.tables import read_table
 
 SEED_WORDS = 3
+SHORT = 50
+"""Up to so many words, all triples of an item are seeds: few of them survive in an edited copy."""
 BLOCK_BYTES = 8 << 20
 """Items are sent to the tasks in blocks of about this size, one pass over the documents for each."""
 MISMATCH, GAP = 0.5, 0.5
@@ -49,7 +51,7 @@ def _seeds(rows: list, common: np.ndarray) -> Seeds:
         triples = shingle_hashes(own, SEED_WORDS)
         usual = np.log1p(common[own & np.uint64(CELLS - 1)])
         usual = np.convolve(usual, np.ones(SEED_WORDS), "valid")
-        rare = np.flatnonzero(usual <= np.median(usual))
+        rare = np.flatnonzero((usual <= np.median(usual)) | (len(own) <= SHORT))
         seeds.append(triples[rare])
         item.append(np.full(len(rare), k))
         place.append(rare)
@@ -89,20 +91,21 @@ def _leaks(words: np.ndarray, known: Seeds, share: float) -> Iterator[tuple[int,
     seed = np.arange(len(at)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + np.repeat(low, high - low)
     item, origin = known.item[seed], at - known.place[seed]
     order = np.lexsort((origin, item))
-    item, origin, place = item[order], origin[order], known.place[seed][order]
+    item, origin = item[order], origin[order]
     length = np.array([len(w) for w in known.words])[item]
     new = np.append(True, (item[1:] != item[:-1]) | (np.diff(origin) > length[1:] // 4 + 2))
     best: dict[int, tuple[float, int, int]] = {}
     for group in np.split(np.arange(len(item)), np.flatnonzero(new)[1:]):
         k = int(item[group[0]])
         own = known.words[k]
-        if len(own) > 2 * LEAST_MATCH and len(np.unique(place[group])) < 2:
-            continue
         slack = len(own) // 4 + 2
         start = max(0, int(origin[group[0]]) - slack)
         passage = words[start : int(origin[group[-1]]) + len(own) + slack]
+        least = max(share * len(own), min(len(own), LEAST_MATCH))
+        if np.isin(own, passage).sum() < least:
+            continue
         score, end = align(own, passage)
-        if score >= max(share * len(own), min(len(own), LEAST_MATCH)) and score / len(own) > best.get(k, (0.0,))[0]:
+        if score >= least and score / len(own) > best.get(k, (0.0,))[0]:
             _, back = align(own[::-1], passage[:end][::-1])
             best[k] = (score / len(own), start + end - back, start + end)
     for k, found in sorted(best.items()):
