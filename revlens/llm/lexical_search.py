@@ -25,7 +25,7 @@ from revlens.llm.hashed_text import slices, word_hashes
 from revlens.session import stage, work_dir
 from revlens.sources.tables import read_table
 
-STRIP_WORDS = 1 << 21
+STRIP_WORDS = 1 << 20
 """A strip ends at the document with which it reaches so many words."""
 RANGES = 256
 """How many ranges of documents are opened together."""
@@ -107,7 +107,10 @@ def measure(docs: DataFrame) -> Corpus:
 
 
 def build_index(docs: DataFrame, corpus: Corpus) -> DataFrame:
-    """The strips over ``docs(doc_id, text)``, written to the working folder; documents without terms are in none."""
+    """The strips over ``docs(doc_id, text)``, written to the working folder; documents without terms are in none.
+
+    Each strip is a row group of its own, so a task reads one at a time.
+    """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, words, size = [], [], 0
@@ -130,7 +133,15 @@ def build_index(docs: DataFrame, corpus: Corpus) -> DataFrame:
 
     schema = pa.schema([(name, pa.int32() if kind == "int" else pa.binary()) for name, kind in (c.split() for c in INDEX.split(", "))])
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return stage(texts.mapInArrow(build, INDEX), work_dir(docs.sparkSession, "search-index"))
+    path = work_dir(docs.sparkSession, "search-index")
+    texts.mapInArrow(build, INDEX).write.option("parquet.block.row.count.limit", 1).parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Rows of binary and number columns; the binary ones are not copied."""
+    for k in range(batch.num_rows):
+        yield {name: column[k].as_buffer() if pa.types.is_binary(column.type) else column[k].as_py() for name, column in zip(batch.schema.names, batch.columns)}
 
 
 class Treap:
@@ -210,7 +221,7 @@ def _held(index: DataFrame, terms: np.ndarray) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(terms), np.int64)
         for batch in batches:
-            for strip in batch.to_pylist():
+            for strip in _rows(batch):
                 own, held = np.frombuffer(strip["terms"], np.uint64), np.frombuffer(strip["held"], np.uint32)
                 at = np.minimum(np.searchsorted(own, terms), len(own) - 1)
                 total += np.where(own[at] == terms, held[at], 0)
@@ -244,7 +255,7 @@ def search_index(index: DataFrame, corpus: Corpus, items: DataFrame, k: int = 50
             asked = known.value
             best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(asked.ids)
             for batch in batches:
-                for strip in batch.to_pylist():
+                for strip in _rows(batch):
                     treap = Treap(strip)
                     rows = treap.rows(asked.terms)
                     for k_item, places in enumerate(asked.places):
