@@ -17,9 +17,9 @@ pair of levels of keys ``i < j``, the row count ``n_ij(u, v)``::
 
 So one grouping-sets aggregate over the rows (map-side combined, therefore
 insensitive to hot keys) yields every sum and pair count, and all further work
-runs on tables whose size is set by the number of levels, not of rows.  The
-penalty grid becomes a column of those small tables instead of a loop of
-passes over the data.  Scores come from the same kind of sums over the scored
+runs on tables whose size is set by the number of levels, not of rows.  Each
+level carries its effects for all penalties in one array, so the grid costs
+neither passes over the data nor more rows.  Scores come from the same kind of sums over the scored
 rows: with ``r = y - mu``::
 
     SSE = sum r^2 - 2 sum_j sum_v T_j(v) b_j(v) + sum_j sum_v m_j(v) b_j(v)^2
@@ -37,9 +37,11 @@ from dataclasses import dataclass, field
 from functools import reduce
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.operators.array_sums import sum_products
 from revlens.operators.joins import attach
 from revlens.session import stage
 
@@ -128,18 +130,20 @@ def level_sums(
 
 @dataclass
 class EffectGrid:
-    """Fitted effect tables for a grid of penalties.
+    """Effects fitted for several settings at once, each an element of an array.
 
-    ``tables[prefix]`` holds ``(level, lam, n_train, effect)`` for the last key
-    of ``prefix`` (a tuple of key positions), fitted after the keys before it.
+    Setting ``p`` has the penalty ``lambdas[p]`` and the training mean ``means[p]``, and is fitted on the rows of ``sums`` (of deviations from
+    ``mu``) whose ``since`` is at most ``p``.  ``tables[prefix]`` holds ``(level, n_train, effects)`` for the last key of ``prefix`` (a tuple of key positions), fitted after
+    the keys before it.  A level without training rows in a setting has no effect there.
     """
 
     mu: float
     keys: list[str]
     lambdas: list[float]
+    means: list[float]
     sums: DataFrame
-    fit_group: str
     path: str
+    scored: DataFrame | None = None
     tables: dict[tuple[int, ...], DataFrame] = field(default_factory=dict)
 
     def fit_chain(self, chain: list[int]) -> list[DataFrame]:
@@ -152,34 +156,44 @@ class EffectGrid:
             out.append(self.tables[prefix])
         return out
 
+    def at(self, chain: list[int], lam: float) -> list[DataFrame]:
+        """``(level, n_train, effect)`` of each key of ``chain`` for one penalty."""
+        p = self.lambdas.index(float(lam))
+        return [t.select(LEVEL, F.col("n_train")[p].alias("n_train"), F.col("effects")[p].alias("effect")) for t in self.fit_chain(chain)]
+
     def _fit_key(self, prefix: tuple[int, ...]) -> DataFrame:
         j = prefix[-1]
-        fit = self.sums.where(F.col("grp") == self.fit_group)
-        single = fit.where((F.col("part") == "single") & (F.col("j") == j))
-        lam = F.explode(F.array(*[F.lit(float(x)) for x in self.lambdas])).alias("lam")
-        base = single.select(F.col("v").alias(LEVEL), F.col("n").alias("n_train"), "s", lam)
-        contribs = []
+        parts = F.collect_list(F.struct("since", "n", "s")).alias("_parts")
+        base = self.sums.where((F.col("part") == "single") & (F.col("j") == j)).groupBy(F.col("v").alias(LEVEL)).agg(parts)
+        explained = []
         for pos, i in enumerate(prefix[:-1]):
-            pair = fit.where((F.col("part") == "pair") & (F.col("i") == i) & (F.col("j") == j)).select(
-                "u", "v", F.col("n").alias("n_uv")
-            )
-            earlier = self.tables[prefix[: pos + 1]].select(F.col(LEVEL).alias("_u"), "lam", "effect")
-            contribs.append(
-                pair.join(earlier, pair["u"].eqNullSafe(earlier["_u"])).select(
-                    F.col("v").alias("_v"), F.col("lam").alias("_lam"), (F.col("n_uv") * F.col("effect")).alias("_c")
-                )
+            pair = self.sums.where((F.col("part") == "pair") & (F.col("i") == i) & (F.col("j") == j)).select("since", "u", "v", "n")
+            earlier = self.tables[prefix[: pos + 1]].select(F.col(LEVEL).alias("_u"), F.col("effects").alias("b"))
+            explained.append(
+                pair.join(earlier, pair["u"].eqNullSafe(earlier["_u"])).select(F.col("v").alias("key"), "since", F.col("n").cast("double").alias("slope"), "b")
             )
-        if contribs:
-            corr = reduce(DataFrame.unionByName, contribs).groupBy("_v", "_lam").agg(F.sum("_c").alias("_c"))
-            base = base.join(
-                corr, base[LEVEL].eqNullSafe(corr["_v"]) & (base["lam"] == corr["_lam"]), "left"
-            ).drop("_v", "_lam")
+        if explained:
+            known = sum_products(reduce(DataFrame.unionByName, explained))
+            base = base.join(known, base[LEVEL].eqNullSafe(known["key"]), "left").drop("key")
         else:
-            base = base.withColumn("_c", F.lit(None).cast("double"))
-        effect = (F.col("s") - F.coalesce(F.col("_c"), F.lit(0.0))) / (F.col("n_train") + F.col("lam"))
-        table = base.select(LEVEL, "lam", "n_train", effect.alias("effect"))
-        name = "_".join(str(p) for p in prefix)
-        return stage(table, f"{self.path}/effects_{name}")
+            base = base.withColumn("sums", F.lit(None).cast("array<double>"))
+
+        def effect(setting: Column) -> Column:
+            left = setting["s"] - setting["n"] * (setting["mean"] - F.lit(self.mu)) - F.coalesce(setting["known"], F.lit(0.0))
+            return F.when(setting["n"] > 0, left / (setting["n"] + setting["lam"]))
+
+        def total(name: str, kind: str) -> Column:
+            own = lambda p: F.aggregate(F.filter("_parts", lambda x: x["since"] <= p), F.lit(0).cast(kind), lambda t, x: t + x[name])
+            return F.transform(F.sequence(F.lit(0), F.lit(len(self.lambdas) - 1)), own)
+
+        numbers = lambda values: F.array(*[F.lit(float(x)) for x in values])
+        base = base.select(LEVEL, "sums", total("n", "long").alias("n_train"), total("s", "double").alias("_s"))
+        settings = F.arrays_zip(
+            F.col("n_train").alias("n"), F.col("_s").alias("s"), F.col("sums").alias("known"), numbers(self.means).alias("mean"), numbers(self.lambdas).alias("lam")
+        )
+        known = F.coalesce("sums", F.transform("n_train", lambda n: F.lit(0.0)))
+        table = base.withColumn("sums", known).select(LEVEL, "n_train", F.transform(settings, effect).alias("effects"))
+        return stage(table, f"{self.path}/effects_{'_'.join(map(str, prefix))}")
 
 
 def fit_effect_grid(
@@ -191,91 +205,66 @@ def fit_effect_grid(
     path: str,
     group_col: str,
     fit_group: str,
-    mu: float | None = None,
 ) -> EffectGrid:
     """Fit every chain of keys (positions into ``keys``) for every penalty.
 
     ``rows`` carries a ``group_col`` telling fitting rows (``fit_group``) from
     the others; the others are only summed, for scoring by :func:`grid_sse`.
     """
-    if mu is None:
-        mu = training_mean(rows.where(F.col(group_col) == fit_group), target)
-    pairs = sorted({(c[a], c[b]) for c in chains for a, b in combinations(range(len(c)), 2)})
-    sums = level_sums(rows, target, keys, pairs, mu, group_col)
-    staged = stage(sums.table, f"{path}/level_sums")
-    grid = EffectGrid(mu, keys, list(lambdas), staged, fit_group, path)
+    mu = training_mean(rows.where(F.col(group_col) == fit_group), target)
+    sums = level_sums(rows, target, keys, chain_pairs(chains), mu, group_col)
+    staged = stage(sums.table.withColumn("since", F.lit(0)), f"{path}/level_sums")
+    lambdas = [float(x) for x in lambdas]
+    grid = EffectGrid(mu, keys, lambdas, [mu] * len(lambdas), staged.where(F.col("grp") == fit_group), path, scored=staged)
     for chain in chains:
         grid.fit_chain(chain)
     return grid
 
 
+def chain_pairs(chains: list[list[int]]) -> list[tuple[int, int]]:
+    """The pairs of keys that fitting the chains needs."""
+    return sorted({(c[a], c[b]) for c in chains for a, b in combinations(range(len(c)), 2)})
+
+
 def grid_sse(grid: EffectGrid, models: dict[str, list[int]], score_group: str) -> DataFrame:
     """``(model, lam, sse, n_scored)``: squared error of each model on the scored rows.
 
     Each model is a chain of key positions already fitted in ``grid``; levels
     unseen in fitting contribute 0.
     """
-    scored = grid.sums.where(F.col("grp") == score_group)
-    terms: list[DataFrame] = []
-    effects = {}
-    for chain in models.values():
-        for pos in range(len(chain)):
-            effects[tuple(chain[: pos + 1])] = grid.tables[tuple(chain[: pos + 1])]
-    term_names: dict[str, list[str]] = {}
-    seen_terms: set[str] = set()
+    scored = grid.scored.where(F.col("grp") == score_group)
+    terms: dict[str, DataFrame] = {}
+    members = []
     for model, chain in models.items():
-        names = []
         for pos, j in enumerate(chain):
-            b_j = effects[tuple(chain[: pos + 1])]
-            t = "single:" + ",".join(map(str, chain[: pos + 1]))
-            names.append(t)
-            if t not in seen_terms:
-                seen_terms.add(t)
+            last = tuple(chain[: pos + 1])
+            own = grid.tables[last].select(F.col(LEVEL).alias("_v"), F.col("effects").alias("b"))
+            name = f"single {last}"
+            members.append((model, name))
+            if name not in terms:
                 single = scored.where((F.col("part") == "single") & (F.col("j") == j)).select("v", "n", "s")
-                joined = single.join(b_j, single["v"].eqNullSafe(b_j[LEVEL]))
-                value = F.col("n") * F.col("effect") * F.col("effect") - 2 * F.col("s") * F.col("effect")
-                terms.append(joined.groupBy("lam").agg(F.sum(value).alias("value")).withColumn("term", F.lit(t)))
-            for a in range(pos):
-                i = chain[a]
-                b_i = effects[tuple(chain[: a + 1])]
-                t = f"pair:{','.join(map(str, chain[: a + 1]))}|{','.join(map(str, chain[: pos + 1]))}"
-                names.append(t)
-                if t in seen_terms:
+                terms[name] = single.join(own, single["v"].eqNullSafe(own["_v"])).select(F.col("n").alias("slope"), F.col("b").alias("a"), "b", (-2 * F.col("s")).alias("offset"))
+            for before in range(pos):
+                first = tuple(chain[: before + 1])
+                name = f"pair {first} {last}"
+                members.append((model, name))
+                if name in terms:
                     continue
-                seen_terms.add(t)
-                pair = scored.where((F.col("part") == "pair") & (F.col("i") == i) & (F.col("j") == j)).select(
-                    "u", "v", "n"
-                )
-                bi = b_i.select(F.col(LEVEL).alias("_u"), F.col("lam").alias("_lam"), F.col("effect").alias("_bi"))
-                joined = pair.join(b_j, pair["v"].eqNullSafe(b_j[LEVEL])).join(
-                    bi, pair["u"].eqNullSafe(bi["_u"]) & (F.col("lam") == bi["_lam"])
-                )
-                terms.append(
-                    joined.groupBy("lam")
-                    .agg(F.sum(2 * F.col("n") * F.col("_bi") * F.col("effect")).alias("value"))
-                    .withColumn("term", F.lit(t))
-                )
-        term_names[model] = names
+                pair = scored.where((F.col("part") == "pair") & (F.col("i") == chain[before]) & (F.col("j") == j)).select("u", "v", "n")
+                earlier = grid.tables[first].select(F.col(LEVEL).alias("_u"), F.col("effects").alias("a"))
+                joined = pair.join(own, pair["v"].eqNullSafe(own["_v"])).join(earlier, pair["u"].eqNullSafe(earlier["_u"]))
+                terms[name] = joined.select((2 * F.col("n")).alias("slope"), "a", "b", F.lit(0.0).alias("offset"))
     spark = grid.sums.sparkSession
-    membership = spark.createDataFrame(
-        [(m, t) for m, names in term_names.items() for t in names], "model string, term string"
-    )
-    r0, n_scored = scored.where(F.col("part") == "total").agg(
+    total, n_scored = scored.where(F.col("part") == "total").agg(
         F.coalesce(F.sum("ss"), F.lit(0.0)), F.coalesce(F.sum("n"), F.lit(0))
     ).first()
-    lam = F.explode(F.array(*[F.lit(float(x)) for x in grid.lambdas])).alias("lam")
-    frame = spark.createDataFrame([(m,) for m in models], "model string").select("model", lam)
-    per_model = (
-        membership.join(reduce(DataFrame.unionByName, terms), "term")
-        .groupBy("model", "lam")
-        .agg(F.sum("value").alias("delta"))
-    )
-    return frame.join(per_model, ["model", "lam"], "left").select(
-        "model",
-        "lam",
-        (F.lit(float(r0)) + F.coalesce(F.col("delta"), F.lit(0.0))).alias("sse"),
-        F.lit(int(n_scored)).cast("long").alias("n_scored"),
-    )
+    rows = reduce(DataFrame.unionByName, [t.select(F.lit(name).alias("key"), F.col("slope").cast("double").alias("slope"), "a", "b", "offset") for name, t in terms.items()])
+    changes = {row["key"]: np.array(row["sums"]) for row in sum_products(rows).collect()}
+    out = []
+    for model in models:
+        change = sum((changes[t] for m, t in members if m == model and t in changes), np.zeros(len(grid.lambdas)))
+        out += [(model, lam, float(total) + float(c), int(n_scored)) for lam, c in zip(grid.lambdas, change)]
+    return spark.createDataFrame(out, "model string, lam double, sse double, n_scored long")
 
 
 def rmse_from_sse(sse: Column, n: Column) -> Column:

@@ -57,14 +57,14 @@ def normalized_action(col: str = "action") -> F.Column:
     return F.lower(strip_space(F.col(col)))
 
 
-def applicable_corrections(corrections: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Corrections that can apply: a known action, a valid update score, a known review."""
+def applicable_corrections(corrections: DataFrame) -> DataFrame:
+    """Corrections that can apply to their review: a known action, and a valid score for an update."""
     act = normalized_action()
     c = corrections.withColumn("_act", act)
     valid = (c["_act"] == "delete") | (
         (c["_act"] == "update") & c[S.SCORE].between(F.lit(SCORE_MIN), F.lit(SCORE_MAX))
     )
-    return c.where(valid).join(reviews.select(S.REVIEW_ID), S.REVIEW_ID, "left_semi")
+    return c.where(valid)
 
 
 def apply_corrections(reviews: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def apply_corrections(reviews: DataFrame, corrections: DataFrame) -> DataFrame:
     few reviews, so the last correction per review is attached with a
     size-checked broadcast.
     """
-    ok = applicable_corrections(corrections, reviews)
+    ok = applicable_corrections(corrections)
     order = F.struct(F.col("corrected_at").alias("t"), F.col("correction_id").alias("c"))
     last = ok.groupBy(S.REVIEW_ID).agg(
         F.max_by(F.struct("_act", F.col(S.SCORE).alias("_score"), "correction_id"), order).alias("_last")

@@ -74,10 +74,10 @@ STANDARDIZE_PREDICTORS_SQL = (
 
 
 def _components(rt: ReviewTables, spark: SparkSession, data_dir: str) -> L.Components:
-    key = ("pca",)
-    if key not in rt.cache:
-        rt.cache[key] = L.principal_components(_inputs(spark, data_dir), PREDICTORS)
-    return rt.cache[key]
+    with rt.lock:
+        if ("pca",) not in rt.cache:
+            rt.cache[("pca",)] = L.principal_components(_inputs(spark, data_dir), PREDICTORS)
+        return rt.cache[("pca",)]
 
 
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,11 +123,12 @@ def pcr_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cv(spark: SparkSession, data_dir: str, scaled: bool = False) -> list[float]:
     rt = ReviewTables.of(spark, data_dir)
     key = ("pcr_cv", scaled)
-    if key not in rt.cache:
-        rows = assign_folds(_fit_rows(spark, data_dir), FOLDS, FOLD_SEED)
-        fm = L.fold_moments(rows, PREDICTORS, TARGET, "fold")
-        rt.cache[key] = L.pcr_cv_errors(fm, len(PREDICTORS), scaled)
-    return rt.cache[key]
+    with rt.lock:
+        if key not in rt.cache:
+            rows = assign_folds(_fit_rows(spark, data_dir), FOLDS, FOLD_SEED)
+            fm = L.fold_moments(rows, PREDICTORS, TARGET, "fold")
+            rt.cache[key] = L.pcr_cv_errors(fm, len(PREDICTORS), scaled)
+        return rt.cache[key]
 
 
 def pcr_cv_rmsep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from revlens.operators.joins import attach
 from revlens.operators.quality import apply_corrections
 from revlens.plans.common import CLEAN_CTE
 from revlens.plans.quality import APPLY_REVIEW_CORRECTIONS_SQL, DEDUPE_RESCRAPED_REVIEWS_SQL, split_repeats
-from revlens.plans.reviews import ReviewTables
+from revlens.plans.reviews import ReviewTables, kept
 from revlens.session import stage
 
 NO_COMPLAINT = ["", "No Negative"]
@@ -27,9 +27,14 @@ def publish_hotel_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per hotel with its corrected mean score and its latest stored attributes.
 
     Repeated reviews are left out and corrections applied.  Each attribute comes from the latest review that has it.
-    The table is written beside the other curated tables, replacing the one of an earlier run.
+    The table is written beside the other curated tables, once for each state of the input files.
     """
-    rt = ReviewTables.of(spark, data_dir)
+    return hotel_table(ReviewTables.of(spark, data_dir))
+
+
+@kept
+def hotel_table(rt: ReviewTables) -> DataFrame:
+    """The published hotel table of ``rt``."""
     reviews = apply_corrections(split_repeats(rt)[1], rt.corrections())
 
     def latest(col: str) -> Column:
@@ -85,15 +90,12 @@ def hotel_complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
     complaints = rt.clean.where(~text.isin(NO_COMPLAINT)).select(
         F.trim(S.HOTEL_ADDRESS).alias(S.HOTEL_ADDRESS), F.array_distinct(F.split(F.lower(text), " +")).alias("words")
     )
-    counts = stage(
-        complaints.select(S.HOTEL_ADDRESS, F.explode("words").alias("word"))
+    counts = rt.once(
+        "complaint_words",
+        lambda: complaints.select(S.HOTEL_ADDRESS, F.explode("words").alias("word"))
         .groupBy(S.HOTEL_ADDRESS, "word").agg(F.count(F.lit(1)).alias("n_reviews")),
-        f"{rt.root}/complaint_words",
-    )
-    hotels = stage(
-        complaints.groupBy(F.col(S.HOTEL_ADDRESS).alias("_hotel")).agg(F.count(F.lit(1)).alias("_n_hotel")),
-        f"{rt.root}/complaints",
     )
+    hotels = rt.once("complaints", lambda: complaints.groupBy(F.col(S.HOTEL_ADDRESS).alias("_hotel")).agg(F.count(F.lit(1)).alias("_n_hotel")))
     n_all = hotels.agg(F.sum("_n_hotel")).first()[0] or 0
     overall = counts.groupBy("word").agg((F.sum("n_reviews") / F.lit(n_all)).alias("_overall"))
     shares = attach(counts, hotels, F.col(S.HOTEL_ADDRESS).eqNullSafe(F.col("_hotel")), materialize=False)

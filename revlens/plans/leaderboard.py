@@ -10,7 +10,6 @@ from revlens.operators import effects as E
 from revlens.operators import linear as L
 from revlens.plans import components, models
 from revlens.plans.reviews import ReviewTables
-from revlens.session import stage
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     board = tuned.unionByName(final).unionByName(second).unionByName(pcr).select(
         F.col("step").cast("int").alias("step"), "model", "eval_split", "rmse"
     )
-    return stage(board, f"{rt.root}/leaderboard")
+    return rt.once("leaderboard", lambda: board)
 
 
 def final_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

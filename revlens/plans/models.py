@@ -17,7 +17,7 @@ from revlens.operators import effects as E
 from revlens.operators.joins import small_side
 from revlens.operators.splits import TEST, TRAIN, VALIDATION
 from revlens.plans.common import SPLIT_CTE
-from revlens.plans.reviews import ReviewTables
+from revlens.plans.reviews import ReviewTables, kept
 from revlens.session import stage, work_dir
 
 # Keys of the effects models, in the order models add them.
@@ -49,23 +49,14 @@ def _rows(rt: ReviewTables) -> DataFrame:
     return rt.split_rows(TRAIN, TEST)
 
 
-def effect_grid(rt: ReviewTables, lambdas: list[float] | None = None) -> E.EffectGrid:
-    """The fitted grid of the tuned models; the full penalty grid is reused when it holds the penalties asked for."""
-    lambdas = list(PENALTIES if lambdas is None else lambdas)
-    full = rt.cache.get(("effects", tuple(PENALTIES)))
-    if full is not None and set(lambdas) <= set(PENALTIES):
-        return full
-    key = ("effects", tuple(lambdas))
-    if key not in rt.cache:
-        rt.cache[key] = E.fit_effect_grid(
-            _rows(rt), S.SCORE, MODEL_KEYS, list(TUNED_MODELS.values()), lambdas,
-            f"{rt.root}/effects-{len(rt.cache)}", "split", TRAIN,
-        )
-    return rt.cache[key]
+@kept
+def _fitted_grid(rt: ReviewTables, lambdas: tuple[float, ...]) -> E.EffectGrid:
+    return E.fit_effect_grid(_rows(rt), S.SCORE, MODEL_KEYS, list(TUNED_MODELS.values()), lambdas, work_dir(rt.spark, "effects"), "split", TRAIN)
 
 
-def _effects_at(grid: E.EffectGrid, chain: list[int], lam: float) -> list[DataFrame]:
-    return [t.where(F.col("lam") == F.lit(float(lam))) for t in grid.fit_chain(chain)]
+def effect_grid(rt: ReviewTables, lambdas: list[float] = PENALTIES) -> E.EffectGrid:
+    """The fitted grid of the tuned models; with penalties of the full grid, always that one."""
+    return _fitted_grid(rt, tuple(PENALTIES if set(lambdas) <= set(PENALTIES) else lambdas))
 
 
 def _effect_rows(grid: E.EffectGrid, chain: list[int], lam: float) -> DataFrame:
@@ -77,7 +68,7 @@ def _effect_rows(grid: E.EffectGrid, chain: list[int], lam: float) -> DataFrame:
             "effect",
             F.col("n_train").cast("long").alias("n_train"),
         )
-        for pos, (j, t) in enumerate(zip(chain, _effects_at(grid, chain, lam)))
+        for pos, (j, t) in enumerate(zip(chain, grid.at(chain, lam)))
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -155,7 +146,7 @@ def predict_additive(spark: SparkSession, data_dir: str, lam: float = DEFAULT_PE
     """Predictions of the five-key model for the test and validation reviews."""
     rt = ReviewTables.of(spark, data_dir)
     grid = effect_grid(rt, [lam])
-    tables = _effects_at(grid, FIVE_KEY, lam)
+    tables = grid.at(FIVE_KEY, lam)
     rows = rt.split_rows(TEST, VALIDATION).select(S.REVIEW_ID, "split", *MODEL_KEYS)
     out = E.predict(rows, grid.mu, [(MODEL_KEYS[j], t) for j, t in zip(FIVE_KEY, tables)])
     return out.select(S.REVIEW_ID, "split", "prediction", "n_unseen")
@@ -163,18 +154,16 @@ def predict_additive(spark: SparkSession, data_dir: str, lam: float = DEFAULT_PE
 
 # Tuning -------------------------------------------------------------------------------
 
+@kept
 def _sweep(rt: ReviewTables) -> DataFrame:
-    key = ("sweep",)
-    if key not in rt.cache:
-        grid = effect_grid(rt, PENALTIES)
-        sse = E.grid_sse(grid, TUNED_MODELS, TEST)
-        table = sse.select(
-            "model",
-            F.col("lam").alias("lambda"),
-            E.rmse_from_sse(F.col("sse"), F.col("n_scored")).alias("rmse"),
-        )
-        rt.cache[key] = stage(table, f"{rt.root}/lambda_sweep")
-    return rt.cache[key]
+    grid = effect_grid(rt, PENALTIES)
+    sse = E.grid_sse(grid, TUNED_MODELS, TEST)
+    table = sse.select(
+        "model",
+        F.col("lam").alias("lambda"),
+        E.rmse_from_sse(F.col("sse"), F.col("n_scored")).alias("rmse"),
+    )
+    return stage(table, f"{rt.root}/lambda_sweep")
 
 
 def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,30 +176,28 @@ def _best(sweep: DataFrame) -> DataFrame:
     return sweep.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1).drop("_r")
 
 
+@kept
 def _tuned(rt: ReviewTables) -> DataFrame:
-    key = ("tuned",)
-    if key not in rt.cache:
-        spark = rt.spark
-        mu = E.training_mean(rt.train, S.SCORE)
-        err = F.col(S.SCORE) - F.lit(mu)
-        m1 = rt.test.agg(F.sqrt(F.avg(err * err)).alias("test_rmse")).select(
-            F.lit(1).alias("step"), F.lit("m1").alias("model"), F.lit("").alias("keys"),
-            F.lit(None).cast("double").alias("best_lambda"), "test_rmse",
-        )
-        sweep = _sweep(rt)
-        m2 = sweep.where((F.col("model") == "m3") & (F.col("lambda") == 0.0)).select(
-            F.lit(2).alias("step"), F.lit("m2").alias("model"), F.lit(S.HOTEL_NAME).alias("keys"),
-            F.col("lambda").alias("best_lambda"), F.col("rmse").alias("test_rmse"),
-        )
-        steps = spark.createDataFrame(
-            [(3 + n, m, ",".join(MODEL_KEYS[j] for j in chain)) for n, (m, chain) in enumerate(TUNED_MODELS.items())],
-            "step int, model string, keys string",
-        )
-        tuned = _best(sweep).join(steps, "model").select(
-            "step", "model", "keys", F.col("lambda").alias("best_lambda"), F.col("rmse").alias("test_rmse")
-        )
-        rt.cache[key] = stage(m1.unionByName(m2).unionByName(tuned), f"{rt.root}/tuned_models")
-    return rt.cache[key]
+    spark = rt.spark
+    mu = E.training_mean(rt.train, S.SCORE)
+    err = F.col(S.SCORE) - F.lit(mu)
+    m1 = rt.test.agg(F.sqrt(F.avg(err * err)).alias("test_rmse")).select(
+        F.lit(1).alias("step"), F.lit("m1").alias("model"), F.lit("").alias("keys"),
+        F.lit(None).cast("double").alias("best_lambda"), "test_rmse",
+    )
+    sweep = _sweep(rt)
+    m2 = sweep.where((F.col("model") == "m3") & (F.col("lambda") == 0.0)).select(
+        F.lit(2).alias("step"), F.lit("m2").alias("model"), F.lit(S.HOTEL_NAME).alias("keys"),
+        F.col("lambda").alias("best_lambda"), F.col("rmse").alias("test_rmse"),
+    )
+    steps = spark.createDataFrame(
+        [(3 + n, m, ",".join(MODEL_KEYS[j] for j in chain)) for n, (m, chain) in enumerate(TUNED_MODELS.items())],
+        "step int, model string, keys string",
+    )
+    tuned = _best(sweep).join(steps, "model").select(
+        "step", "model", "keys", F.col("lambda").alias("best_lambda"), F.col("rmse").alias("test_rmse")
+    )
+    return stage(m1.unionByName(m2).unionByName(tuned), f"{rt.root}/tuned_models")
 
 
 def tuned_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,37 +215,33 @@ def continent_model_effects_rmse(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+@kept
 def final_model(rt: ReviewTables) -> tuple[float, float, list[tuple[str, DataFrame]]]:
     """The five-key model at its tuned penalty: the penalty, the training mean and each key's written effects."""
-    key = ("final",)
-    if key not in rt.cache:
-        lam = _tuned(rt).where(F.col("model") == "m7_bis").first()["best_lambda"]
-        grid = effect_grid(rt, PENALTIES)
-        effects = [
-            (MODEL_KEYS[j], stage(t, f"{rt.root}/final_model/effects_{MODEL_KEYS[j]}"))
-            for j, t in zip(FIVE_KEY, _effects_at(grid, FIVE_KEY, lam))
-        ]
-        rt.cache[key] = (lam, grid.mu, effects)
-    return rt.cache[key]
+    lam = _tuned(rt).where(F.col("model") == "m7_bis").first()["best_lambda"]
+    grid = effect_grid(rt, PENALTIES)
+    effects = [
+        (MODEL_KEYS[j], stage(t, f"{rt.root}/final_model/effects_{MODEL_KEYS[j]}"))
+        for j, t in zip(FIVE_KEY, grid.at(FIVE_KEY, lam))
+    ]
+    return (lam, grid.mu, effects)
 
 
+@kept
 def _holdout(rt: ReviewTables) -> DataFrame:
-    key = ("holdout",)
-    if key not in rt.cache:
-        lam, mu, effects = final_model(rt)
-        rows = rt.validation.select(S.REVIEW_ID, S.SCORE, *MODEL_KEYS)
-        scored = E.predict(rows, mu, effects)
-        err = F.col(S.SCORE) - F.col("prediction")
-        result = scored.agg(
-            F.sqrt(F.avg(err * err)).alias("rmse"),
-            F.count(F.lit(1)).alias("n_scored"),
-            F.count_if(F.col("n_unseen") > 0).alias("n_unseen"),
-        ).select(
-            F.lit("final").alias("model"), F.lit("validation").alias("eval_split"),
-            F.lit(float(lam)).alias("lambda"), "rmse", "n_scored", "n_unseen",
-        )
-        rt.cache[key] = stage(result, f"{rt.root}/final_model/validation_score")
-    return rt.cache[key]
+    lam, mu, effects = final_model(rt)
+    rows = rt.validation.select(S.REVIEW_ID, S.SCORE, *MODEL_KEYS)
+    scored = E.predict(rows, mu, effects)
+    err = F.col(S.SCORE) - F.col("prediction")
+    result = scored.agg(
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.count(F.lit(1)).alias("n_scored"),
+        F.count_if(F.col("n_unseen") > 0).alias("n_unseen"),
+    ).select(
+        F.lit("final").alias("model"), F.lit("validation").alias("eval_split"),
+        F.lit(float(lam)).alias("lambda"), "rmse", "n_scored", "n_unseen",
+    )
+    return stage(result, f"{rt.root}/final_model/validation_score")
 
 
 def holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,13 +252,8 @@ def holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 TAG_MODELS = {"m7_bis": list(range(len(FIVE_KEY))), "m7_bis_tags": list(range(len(FIVE_KEY) + 2))}
 
 
-def trip_tag_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the kind of trip and the travel party improve the five-key model.
-
-    Both models are tuned on test and scored on validation from one set of sums per level.
-    The tuned effects of trip and party are written beside the other model tables.
-    """
-    rt = ReviewTables.of(spark, data_dir)
+@kept
+def _tag_model(rt: ReviewTables) -> DataFrame:
     path = f"{rt.root}/tag_model"
     keys = [*(MODEL_KEYS[k] for k in FIVE_KEY), S.TRIP, S.PARTY]
     rows = rt.split_rows(TRAIN, TEST, VALIDATION)
@@ -287,23 +265,31 @@ def trip_tag_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     best = stage(_best(errors(TEST)).withColumnRenamed("rmse", "test_rmse"), f"{path}/best")
     lam = best.where(F.col("model") == "m7_bis_tags").first()["lambda"]
-    for key, table in list(zip(keys, _effects_at(grid, TAG_MODELS["m7_bis_tags"], lam)))[-2:]:
+    for key, table in list(zip(keys, grid.at(TAG_MODELS["m7_bis_tags"], lam)))[-2:]:
         stage(table, f"{path}/tuned_{key}")
-    return best.join(errors(VALIDATION), ["model", "lambda"]).select(
+    scored = best.join(errors(VALIDATION), ["model", "lambda"]).select(
         "model", F.col("lambda").alias("best_lambda"), "test_rmse", F.col("rmse").alias("validation_rmse")
     )
+    return stage(scored, f"{path}/errors")
+
+
+def trip_tag_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the kind of trip and the travel party improve the five-key model.
+
+    Both models are tuned on test and scored on validation from one set of sums per level.
+    The tuned effects of trip and party are written beside the other model tables.
+    """
+    return _tag_model(ReviewTables.of(spark, data_dir))
 
 
 # Second system ----------------------------------------------------------------------------
 
+@kept
 def _second_grid(rt: ReviewTables) -> E.EffectGrid:
-    key = ("second",)
-    if key not in rt.cache:
-        rt.cache[key] = E.fit_effect_grid(
-            _rows(rt), S.SCORE, SECOND_KEYS, [SECOND_MODELS["s2_m4"]], [0.0],
-            f"{rt.root}/second-system", "split", TRAIN,
-        )
-    return rt.cache[key]
+    return E.fit_effect_grid(
+        _rows(rt), S.SCORE, SECOND_KEYS, [SECOND_MODELS["s2_m4"]], [0.0],
+        f"{rt.root}/second-system", "split", TRAIN,
+    )
 
 
 def second_system_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,14 +301,14 @@ def second_system_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def second_system(rt: ReviewTables) -> tuple[float, list[tuple[str, DataFrame]]]:
     """The second system's full model: the training mean and each key's effects."""
     grid = _second_grid(rt)
-    return grid.mu, list(zip(SECOND_KEYS, _effects_at(grid, SECOND_MODELS["s2_m4"], 0.0)))
+    return grid.mu, list(zip(SECOND_KEYS, grid.at(SECOND_MODELS["s2_m4"], 0.0)))
 
 
 def second_system_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second system's nested models scored on test, and the full one on validation."""
     rt = ReviewTables.of(spark, data_dir)
     grid = _second_grid(rt)
-    tables = _effects_at(grid, SECOND_MODELS["s2_m4"], 0.0)
+    tables = grid.at(SECOND_MODELS["s2_m4"], 0.0)
     rows = rt.split_rows(TEST, VALIDATION).select("split", S.SCORE, *SECOND_KEYS)
     preds = {}
     for name, chain in SECOND_MODELS.items():
@@ -443,12 +429,15 @@ def _predict_additive_sql() -> str:
 PREDICT_ADDITIVE_SQL = _predict_additive_sql()
 
 
-def _holdout_sql() -> str:
-    keys = [MODEL_KEYS[j] for j in FIVE_KEY]
-    return f"""{_TUNED_HEAD},
+CHOSEN_PENALTY_SQL = f"""{_TUNED_HEAD},
 sweep AS ({_SWEEP_BODY}),
 chosen AS (SELECT "lambda" FROM (SELECT "lambda", row_number() OVER (ORDER BY round(rmse, 9), "lambda") AS r
-           FROM sweep WHERE model = 'm7_bis') WHERE r = 1),
+           FROM sweep WHERE model = 'm7_bis') WHERE r = 1)"""
+
+
+def _holdout_sql() -> str:
+    keys = [MODEL_KEYS[j] for j in FIVE_KEY]
+    return f"""{CHOSEN_PENALTY_SQL},
 va AS (SELECT * FROM d WHERE split = 'validation'),
 {_predict_sql('m7_bis', keys, 'va').replace('m7_bis_p AS', 'vp AS')}
 SELECT 'final' AS model, 'validation' AS eval_split, (SELECT "lambda" FROM chosen) AS "lambda",

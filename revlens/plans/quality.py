@@ -8,18 +8,16 @@ from revlens import schema as S
 from revlens.operators.joins import small_side
 from revlens.operators.quality import apply_corrections, find_repeats, unknown_correction_count
 from revlens.plans.common import CLEAN_CTE
-from revlens.plans.reviews import ReviewTables
+from revlens.plans.reviews import ReviewTables, kept
 from revlens.session import stage
 
 
+@kept
 def split_repeats(rt: ReviewTables) -> tuple[DataFrame, DataFrame]:
     """The repeated reviews with what they repeat, and the clean table without them; both are written once."""
-    key = ("repeats",)
-    if key not in rt.cache:
-        repeats = stage(find_repeats(rt.clean), f"{rt.root}/rescraped_repeats")
-        keep = rt.clean.join(small_side(repeats, materialize=False), S.REVIEW_ID, "left_anti")
-        rt.cache[key] = (repeats, stage(keep, f"{rt.root}/clean_without_repeats"))
-    return rt.cache[key]
+    repeats = stage(find_repeats(rt.clean), f"{rt.root}/rescraped_repeats")
+    keep = rt.clean.join(small_side(repeats, materialize=False), S.REVIEW_ID, "left_anti")
+    return repeats, stage(keep, f"{rt.root}/clean_without_repeats")
 
 
 def dedupe_rescraped_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +40,12 @@ def apply_review_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean reviews after the last applicable correction of each: ``review_id, reviewer_score, correction_id``.
 
     The corrected clean table and the count of corrections naming unknown
-    reviews are written beside the other curated tables; both are recomputed
-    from the clean table, so a repeated run writes the same result.
+    reviews are written beside the other curated tables, once for each state of
+    the input files.
     """
     rt = ReviewTables.of(spark, data_dir)
-    corrected = stage(apply_corrections(rt.clean, rt.corrections()), f"{rt.root}/clean_corrected")
-    stage(unknown_correction_count(rt.corrections(), rt.clean), f"{rt.root}/unknown_corrections")
+    corrected = rt.once("clean_corrected", lambda: apply_corrections(rt.clean, rt.corrections()))
+    rt.once("unknown_corrections", lambda: unknown_correction_count(rt.corrections(), rt.clean))
     return corrected.select(S.REVIEW_ID, S.SCORE, "correction_id")
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,7 @@ PREPARED_COLUMNS = [
     S.CITY,
     S.TRIP,
     S.PARTY,
+    S.INGESTED_AT,
 ]
 
 _lock = threading.Lock()
@@ -58,10 +60,9 @@ class ReviewTables:
         self.spark = spark
         self.data_dir = data_dir
         self.root = work_dir(spark, "reviews")
-        # Fitted models and other derived tables, keyed by the job that made them.
-        self.cache: dict[tuple, object] = {}
-        self._built: dict[str, DataFrame] = {}
-        self._building = threading.RLock()
+        # Written tables, fitted models and other derived results, keyed by what made them.
+        self.cache: dict[object, object] = {}
+        self.lock = threading.RLock()
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "ReviewTables":
@@ -75,12 +76,12 @@ class ReviewTables:
                 _registry[key] = (state, found)
             return found
 
-    def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The table ``name``, written by the first caller while others wait."""
-        with self._building:
-            if name not in self._built:
-                self._built[name] = stage(build(), f"{self.root}/{name}")
-            return self._built[name]
+    def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table ``name``, written by the first caller while others wait; its files stay as they are."""
+        with self.lock:
+            if name not in self.cache:
+                self.cache[name] = stage(build(), f"{self.root}/{name}")
+            return self.cache[name]
 
     # Raw inputs -----------------------------------------------------------
     def feed(self) -> DataFrame:
@@ -107,7 +108,7 @@ class ReviewTables:
         so pruning would save almost nothing, while a partitioned write sorts
         every task's rows by the partition column.
         """
-        return self._once("checked", lambda: cleaning.check_reviews(self.feed()))
+        return self.once("checked", lambda: cleaning.check_reviews(self.feed()))
 
     @property
     def clean(self) -> DataFrame:
@@ -126,7 +127,7 @@ class ReviewTables:
         whose hotel, activity level or nationality is unseen in train into
         ``dropped``.
         """
-        return self._once("prepared", self._prepare)
+        return self.once("prepared", self._prepare)
 
     def _prepare(self) -> DataFrame:
         clean = self.clean
@@ -154,4 +155,18 @@ class ReviewTables:
         return self.split_rows(VALIDATION)
 
 
-__all__ = ["ReviewTables", "TRAIN", "TEST", "VALIDATION", "DROPPED"]
+def kept(build: Callable) -> Callable:
+    """Keep what ``build(rt, ...)`` returns with the tables ``rt``: the first caller builds it while others wait."""
+
+    @wraps(build)
+    def result(rt: ReviewTables, *args):
+        key = (build.__module__, build.__qualname__, args)
+        with rt.lock:
+            if key not in rt.cache:
+                rt.cache[key] = build(rt, *args)
+            return rt.cache[key]
+
+    return result
+
+
+__all__ = ["kept", "ReviewTables", "TRAIN", "TEST", "VALIDATION", "DROPPED"]

@@ -26,8 +26,8 @@ def test_effects_known_values(spark):
     grid = E.fit_effect_grid(df, "score", ["hotel", "region"], [[0, 1]], [0.0, 1.0, 2.0],
                              tempfile.mkdtemp(prefix="effects-"), "split", "train")
     assert grid.mu == pytest.approx(8.0)
-    hotels = {(r["level"], r["lam"]): r["effect"] for r in grid.tables[(0,)].collect()}
-    regions = {(r["level"], r["lam"]): r["effect"] for r in grid.tables[(0, 1)].collect()}
+    fitted = [{(r["level"], lam): r["effect"] for lam in grid.lambdas for r in grid.at([0, 1], lam)[k].collect()} for k in (0, 1)]
+    hotels, regions = fitted
     assert hotels[("A", 0.0)] == pytest.approx(1.0)
     assert hotels[("B", 0.0)] == pytest.approx(-1.5)
     assert hotels[("C", 1.0)] == pytest.approx(0.0)
@@ -44,7 +44,7 @@ def test_effects_known_values(spark):
 
     # An unseen hotel contributes 0; a NULL region matches the NULL level.
     unseen = spark.createDataFrame([("D", "x", 8.0)], "hotel string, region string, score double")
-    tables = [t.where(F.col("lam") == 1.0) for t in grid.fit_chain([0, 1])]
+    tables = grid.at([0, 1], 1.0)
     out = E.predict(unseen, grid.mu, list(zip(["hotel", "region"], tables))).first()
     assert out["prediction"] == pytest.approx(7.875)
     assert out["n_unseen"] == 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from revlens.operators.enrich import enrich
 from revlens.operators.splits import coverage_flags, holdout_split
+from revlens.plans import hotels, leaderboard, models, quality
 from revlens.plans.reviews import COVERAGE_KEYS, ReviewTables
 from tests.conftest import data_dir
 
@@ -19,3 +20,20 @@ def test_prepared_rows_stay_in_place(spark):
     assert "Exchange hashpartitioning" not in plan
     assert "SortMergeJoin" not in plan
     assert plan.count("BroadcastHashJoin") == 5
+
+
+def test_penalties_cost_no_rows(spark):
+    grid = models.effect_grid(ReviewTables.of(spark, data_dir("sf0.01")))
+    table = grid.tables[tuple(models.FIVE_KEY)]
+    assert table.count() == table.select("level").distinct().count()
+    assert "Generate" not in table._jdf.queryExecution().toString()
+    fit = grid._fit_key(tuple(models.FIVE_KEY[:2]))
+    assert fit.count() == fit.select("level").distinct().count() and len(fit.first()["effects"]) == len(models.PENALTIES)
+
+
+def test_earlier_results_stay_readable(spark):
+    folder = data_dir("sf0.001")
+    for job in (hotels.publish_hotel_table, hotels.hotel_complaint_words, quality.apply_review_corrections, models.trip_tag_model, leaderboard.model_leaderboard):
+        first = job(spark, folder)
+        again = sorted(map(str, job(spark, folder).collect()))
+        assert sorted(map(str, first.collect())) == again and len(set(again)) == len(again) > 0

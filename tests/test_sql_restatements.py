@@ -16,6 +16,7 @@ MODULES = [
     "revlens.plans.quality",
     "revlens.plans.hotels",
     "revlens.plans.components",
+    "revlens.plans.recommend",
 ]
 
 
