@@ -17,6 +17,7 @@ MODULES = [
     "revlens.plans.hotels",
     "revlens.plans.components",
     "revlens.plans.recommend",
+    "revlens.plans.places",
 ]
 
 
