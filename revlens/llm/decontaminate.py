@@ -92,15 +92,17 @@ def _leaks(words: np.ndarray, known: Seeds, share: float) -> Iterator[tuple[int,
     item, origin = known.item[seed], at - known.place[seed]
     order = np.lexsort((origin, item))
     item, origin = item[order], origin[order]
-    length = np.array([len(w) for w in known.words])[item]
-    new = np.append(True, (item[1:] != item[:-1]) | (np.diff(origin) > length[1:] // 4 + 2))
+    # An alignment that reaches the share can skip at most so many words for each of the item's.
+    reach = (1 - share) / GAP
+    slack = np.array([int(reach * len(w)) + 2 for w in known.words])[item]
+    new = np.append(True, (item[1:] != item[:-1]) | (np.diff(origin) > slack[1:]))
     best: dict[int, tuple[float, int, int]] = {}
     for group in np.split(np.arange(len(item)), np.flatnonzero(new)[1:]):
         k = int(item[group[0]])
         own = known.words[k]
-        slack = len(own) // 4 + 2
-        start = max(0, int(origin[group[0]]) - slack)
-        passage = words[start : int(origin[group[-1]]) + len(own) + slack]
+        extra = int(slack[group[0]])
+        start = max(0, int(origin[group[0]]) - extra)
+        passage = words[start : max(0, int(origin[group[-1]]) + len(own) + extra)]
         least = max(share * len(own), min(len(own), LEAST_MATCH))
         if np.isin(own, passage).sum() < least:
             continue

@@ -1,14 +1,15 @@
 """Secrets in texts: known patterns, and strings that look random to a battery of tests.
 
-A candidate is an unbroken run of letters, digits and the signs of base64 that holds
-a digit.  Its characters tell its encoding (hexadecimal, one letter case, or mixed).  Three
-tests then ask whether ordinary writing in that encoding could look like it:
+A candidate is an unbroken run of letters, digits and the signs of base64.  Its characters
+tell its encoding: hexadecimal, letters of one case, letters of both cases or with signs, or any of these
+with digits.  Three tests then ask whether ordinary writing in that encoding could look like it:
 
 * chi-squared uniformity of the alphabet, as the share of equal pairs of characters;
-* runs of the same kind of character (lower case, upper case, digit, sign);
+* runs of the same kind of character (lower case, upper case, digit, sign); in letters of one case,
+  where words alternate, runs of vowels and consonants;
 * the serial correlation of neighbouring character codes.
 
-Their combined tail probability is judged among all candidates of about the same length
+Their combined tail probability is judged among all candidates of the same encoding and about the same length
 by the Benjamini-Hochberg rule, so a short string needs as good a case among its like
 as a long one.  All of it is column expressions.
 """
@@ -24,12 +25,15 @@ from revlens.sources.tables import read_table
 ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEXADECIMAL = r"[0-9a-f]{32,}"
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,200}[0-9])[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 
 # Sums of the squares and cubes of letter frequencies in running text: all letters, and a to f alone.
 LETTER_SUMS = {"letters": (0.0655, 0.0055), "hex": (0.261, 0.085)}
 # Share of neighbours of different kinds, and correlation of neighbouring codes, in names and identifiers.
 KIND_CHANGES, CODE_CORRELATION = 0.15, 0.35
+# Share of neighbours in words of which one is a vowel and the other is not.
+VOWEL_CHANGES = 0.62
+ONE_CASE = "^([A-Z]?[a-z]+|[A-Z]+)$"
 BAND = 8
 
 
@@ -60,6 +64,12 @@ def _written(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda x: F.concat_ws(":", x["kind"], x["start"], x["stop"])), ",")
 
 
+def _band(token: Column) -> Column:
+    """A number for the encoding and the rough length of a candidate."""
+    encoding = F.when(token.rlike("[0-9]"), 0).when(token.rlike(ONE_CASE), 1).otherwise(2)
+    return (encoding * 100 + F.least(F.lit(8), F.floor(F.length(token) / BAND))).cast("int")
+
+
 def _evidence(token: Column) -> Column:
     """Minus the log of a bound on the probability that ordinary writing looks as random as ``token``."""
     size = F.length(token).cast("double")
@@ -74,6 +84,8 @@ def _evidence(token: Column) -> Column:
     kinds = F.translate(token, "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-", "a" * 26 + "A" * 26 + "0" * 10 + "-" * 5)
     changes = F.length(F.regexp_replace(kinds, r"(.)\1*", "x")) - 1
     runs = (changes - KIND_CHANGES * (size - 1)) / F.sqrt(KIND_CHANGES * (1 - KIND_CHANGES) * (size - 1))
+    vowels = F.length(F.regexp_replace(F.translate(F.lower(token), "aeiouybcdfghjklmnpqrstvwxz", "a" * 6 + "b" * 20), r"(.)\1*", "x")) - 1
+    runs = F.when(token.rlike(ONE_CASE), (VOWEL_CHANGES * (size - 1) - vowels) / F.sqrt(VOWEL_CHANGES * (1 - VOWEL_CHANGES) * (size - 1))).otherwise(runs)
     codes = F.transform(chars, lambda c: F.ascii(c).cast("double"))
     total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, x: a + x)
     mean = total(codes) / size
@@ -115,7 +127,7 @@ def scan_secrets(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
         F.concat(_named(F.col("assign"), 0, "assign"), _named(F.col("access"), 1, "access"), _named(F.col("hex"), 2, "hex")).alias("known"),
         F.transform(
             "candidates",
-            lambda x: F.struct(x["start"].alias("start"), x["stop"].alias("stop"), F.least(F.lit(8), F.floor((x["stop"] - x["start"]) / BAND)).cast("int").alias("band"), _evidence(x["found"]).alias("evidence")),
+            lambda x: F.struct(x["start"].alias("start"), x["stop"].alias("stop"), _band(x["found"]).alias("band"), _evidence(x["found"]).alias("evidence")),
         ).alias("candidates"),
     )
     found = stage(found, work_dir(spark, "secrets"))
