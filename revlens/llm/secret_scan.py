@@ -5,9 +5,9 @@ tell its encoding: hexadecimal, letters of one case, letters of both cases or wi
 with digits.  Three tests then ask whether ordinary writing in that encoding could look like it:
 
 * chi-squared uniformity of the alphabet, as the share of equal pairs of characters;
-* runs of the same kind of character (lower case, upper case, digit, sign); in letters of one case,
-  where words alternate, runs of vowels and consonants;
-* the serial correlation of neighbouring character codes.
+* runs of the same kind of character (lower case, upper case, digit, sign); without digits, runs of vowels
+  and of consonants, which are short in words;
+* the serial correlation of neighbouring character codes, which tells nothing about letters alone.
 
 Their combined tail probability is judged among all candidates of the same encoding and about the same length
 by the Benjamini-Hochberg rule, so a short string needs as good a case among its like
@@ -84,15 +84,16 @@ def _evidence(token: Column) -> Column:
     kinds = F.translate(token, "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-", "a" * 26 + "A" * 26 + "0" * 10 + "-" * 5)
     changes = F.length(F.regexp_replace(kinds, r"(.)\1*", "x")) - 1
     runs = (changes - KIND_CHANGES * (size - 1)) / F.sqrt(KIND_CHANGES * (1 - KIND_CHANGES) * (size - 1))
-    vowels = F.length(F.regexp_replace(F.translate(F.lower(token), "aeiouybcdfghjklmnpqrstvwxz", "a" * 6 + "b" * 20), r"(.)\1*", "x")) - 1
-    runs = F.when(token.rlike(ONE_CASE), (VOWEL_CHANGES * (size - 1) - vowels) / F.sqrt(VOWEL_CHANGES * (1 - VOWEL_CHANGES) * (size - 1))).otherwise(runs)
+    sounds = F.translate(F.lower(token), "aeiouybcdfghjklmnpqrstvwxz+/_=-", "a" * 6 + "b" * 20)
+    pairs_of_sounds = F.greatest(F.length(sounds) - 1, F.lit(1))
+    spoken = (VOWEL_CHANGES * pairs_of_sounds - F.length(F.regexp_replace(sounds, r"(.)\1*", "x")) + 1) / F.sqrt(VOWEL_CHANGES * (1 - VOWEL_CHANGES) * pairs_of_sounds)
     codes = F.transform(chars, lambda c: F.ascii(c).cast("double"))
     total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, x: a + x)
     mean = total(codes) / size
     spread = total(F.transform(codes, lambda x: x * x)) / size - mean * mean
     ahead = total(F.zip_with(F.slice(codes, 1, F.length(token) - 1), F.slice(codes, 2, F.length(token) - 1), lambda a, b: a * b)) / (size - 1) - mean * mean
     serial = F.when(spread > 0, (CODE_CORRELATION - ahead / spread) * F.sqrt(size)).otherwise(-size)
-    together = (uniform + runs + serial) / F.sqrt(F.lit(3.0))
+    together = F.when(token.rlike("[0-9]"), (uniform + runs + serial) / F.sqrt(F.lit(3.0))).otherwise((uniform + spoken) / F.sqrt(F.lit(2.0)))
     return F.when(together > 0, together * together / 2).otherwise(0.0)
 
 
