@@ -97,7 +97,7 @@ def with_places(df: DataFrame, places: list[Place]) -> DataFrame:
     return out
 
 
-def _ranged(df: DataFrame, order: list[Column], weight: Column) -> tuple[DataFrame, DataFrame]:
+def ranged(df: DataFrame, order: list[Column], weight: Column) -> tuple[DataFrame, DataFrame]:
     """``df`` sorted by range partitions with ``_part``, and each partition's offset (sum of weights before it)."""
     spark = df.sparkSession
     parts = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
@@ -109,7 +109,7 @@ def _ranged(df: DataFrame, order: list[Column], weight: Column) -> tuple[DataFra
 
 
 def _ranged_row_number(df: DataFrame, out_col: str, order: list[Column]) -> DataFrame:
-    parts, off = _ranged(df, order, F.lit(1))
+    parts, off = ranged(df, order, F.lit(1))
     within = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     return (
         parts.join(off, "_part")
@@ -120,7 +120,7 @@ def _ranged_row_number(df: DataFrame, out_col: str, order: list[Column]) -> Data
 
 def _ranged_rank(df: DataFrame, out_col: str, order: list[Column], tie_cols: list[str]) -> DataFrame:
     values = df.groupBy(*tie_cols).agg(F.count(F.lit(1)).alias("_n"))
-    parts, off = _ranged(values, order, F.col("_n"))
+    parts, off = ranged(values, order, F.col("_n"))
     before = F.coalesce(
         F.sum("_n").over(
             Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

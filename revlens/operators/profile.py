@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.operators.quantiles import exact_quantiles
+
 
 def _long_form(wide: DataFrame, names: list[str], fields: list[str]) -> DataFrame:
     """Turn ``<field>_<i>`` columns of a one-row table into one row per name."""
@@ -39,28 +41,14 @@ def table_profile(df: DataFrame) -> DataFrame:
 
 
 def numeric_summary(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Count, minimum, exact quartiles (linear interpolation), mean and maximum per column.
-
-    Exact quantiles keep one counter per distinct value, which suits columns
-    with a bounded set of values (scores, counts, per-hotel attributes); use
-    :func:`approx_numeric_summary` for continuous columns of huge tables.
-    """
+    """Count, minimum, exact quartiles (linear interpolation), mean and maximum per column; all but the count are null without values."""
+    quartiles = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"n_{i}"),
-            F.min(x).alias(f"min_{i}"),
-            F.percentile(x, F.lit([0.25, 0.5, 0.75])).alias(f"q_{i}"),
-            F.avg(x).alias(f"mean_{i}"),
-            F.max(x).alias(f"max_{i}"),
-        ]
-    wide = df.agg(*aggs)
-    for i in range(len(cols)):
-        wide = wide.withColumns(
-            {f"q1_{i}": F.col(f"q_{i}")[0], f"median_{i}": F.col(f"q_{i}")[1], f"q3_{i}": F.col(f"q_{i}")[2]}
-        )
-    return _long_form(wide, cols, ["n", "min", "q1", "median", "q3", "mean", "max"])
+        aggs += [F.count(x).alias(f"n_{i}"), F.min(x).alias(f"min_{i}"), F.avg(x).alias(f"mean_{i}"), F.max(x).alias(f"max_{i}")]
+        aggs += [F.lit(q).cast("double").alias(f"{name}_{i}") for name, q in zip(("q1", "median", "q3"), quartiles[c][1])]
+    return _long_form(df.agg(*aggs), cols, ["n", "min", "q1", "median", "q3", "mean", "max"])
 
 
 def approx_numeric_summary(df: DataFrame, cols: list[str], accuracy: int = 1000) -> DataFrame:

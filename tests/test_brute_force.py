@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from revlens import schema as S
 from revlens.operators import linear
+from revlens.operators.quantiles import exact_quantiles
 from revlens.operators.quality import apply_corrections, find_repeats
 from revlens.operators.splits import stratified_sample
 from revlens.plans import components
@@ -174,3 +175,14 @@ def test_distributed_place_matches_a_sorted_list(spark, ties):
         else:
             expected[i] = n
     assert placed == expected
+
+
+def test_quantiles_of_all_distinct_and_shared_values(spark):
+    draw = np.random.default_rng(7)
+    rows = [(float(a), float(b) if k % 3 else 5.0, None, int(k)) for k, (a, b) in enumerate(draw.normal(size=(5003, 2)))]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d int").repartition(7)
+    found = exact_quantiles(df, ["a", "b", "c", "d"], [0.0, 0.1, 0.25, 0.5, 1.0])
+    for k, c in ((0, "a"), (1, "b"), (3, "d")):
+        assert found[c][0] == len(rows) and np.allclose(found[c][1], np.quantile([r[k] for r in rows], [0.0, 0.1, 0.25, 0.5, 1.0]), rtol=1e-12)
+    assert found["c"] == (0, [None] * 5)
+    assert exact_quantiles(df.limit(0), ["a"], [0.5]) == {"a": (0, [None])}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from revlens.operators.enrich import enrich
+from revlens.operators import recommend as recommend_operator
 from revlens.operators.splits import coverage_flags, holdout_split
 from revlens.plans import hotels, leaderboard, models, quality
 from revlens.plans.reviews import COVERAGE_KEYS, ReviewTables
@@ -37,3 +38,27 @@ def test_earlier_results_stay_readable(spark):
         first = job(spark, folder)
         again = sorted(map(str, job(spark, folder).collect()))
         assert sorted(map(str, first.collect())) == again and len(set(again)) == len(again) > 0
+
+
+def test_recommendations_join_by_keys(spark, monkeypatch):
+    plans = []
+    write = recommend_operator.stage
+
+    def seen(table, path):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return write(table, path)
+
+    monkeypatch.setattr(recommend_operator, "stage", seen)
+    items = spark.createDataFrame([(f"i{k:03}", "ab"[k % 2] if k % 5 else None, k / 7) for k in range(90)], "item string, area string, item_score double")
+    groups = spark.createDataFrame([("g", 0.5), (None, 0.0), ("new", 1.0)], "group string, group_score double")
+    rated = spark.createDataFrame([("g", "i088", -50.0, 3), ("g", "i001", 40.0, 1), (None, "i002", 60.0, 2)], "group string, item string, effect double, n long")
+    best = recommend_operator.best_items(items, groups, rated, 3)
+    plans.append(best._jdf.queryExecution().executedPlan().toString())
+    assert not any("CartesianProduct" in p or "NestedLoop" in p for p in plans)
+    effects = {(r["group"], r["item"]): (r["effect"], r["n"]) for r in rated.collect()}
+    expected = []
+    for group, own in groups.collect():
+        for area in ("a", "b", None):
+            scores = [(-round(i["item_score"] + own + effects.get((group, i["item"]), (0, 0))[0], 9), i["item"]) for i in items.collect() if i["area"] == area]
+            expected += [(group, area, k + 1, item, -score, effects.get((group, item), (0, 0))[1]) for k, (score, item) in enumerate(sorted(scores)[:3])]
+    assert sorted(((*r[:4], round(r[4], 9), r[5]) for r in map(tuple, best.collect())), key=str) == sorted(expected, key=str)
