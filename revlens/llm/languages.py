@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.hashed_text import slices
-from revlens.session import stage, work_dir
 from revlens.sources.tables import read_table
 
 FOLDS, HELD_OUT = 3, 1
