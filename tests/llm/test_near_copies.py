@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from revlens.llm.components import connected_components
-from revlens.llm.embedding_dedup import embedding_classes
+from revlens.llm.embedding_dedup import cells_to_visit, embedding_classes, fit_grid, walk
 from revlens.llm.ngram_join import ngram_classes, near_by_parity, parity_bits
 
 
@@ -90,3 +90,30 @@ def test_embedding_classes_equal_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == {k: (count[k], name[k], name[k] == k) for k in name}
     assert any(count.values())
     assert embedding_classes(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_walk_takes_the_nearest_cells_in_order():
+    draw = np.random.default_rng(4)
+    first, second = np.sort(draw.random((30, 6)), axis=1), np.sort(draw.random((30, 5)), axis=1)
+    steps = list(walk(first, second, 0.7))
+    for row in range(30):
+        costs = [first[row, a[rows == row][0]] + second[row, b[rows == row][0]] for rows, a, b in steps if row in rows]
+        assert np.allclose(costs, sorted(c for c in np.add.outer(first[row], second[row]).ravel() if c <= 0.7))
+
+
+def test_vectors_meet_their_partners_and_few_others():
+    draw = np.random.default_rng(5)
+    compared = []
+    for size in (4_000, 20_000):
+        base = draw.normal(size=(size // 2, 32))
+        rows = np.concatenate([base, base + draw.normal(size=base.shape) * 0.15])
+        rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+        row, cell, lives = cells_to_visit(rows, fit_grid(rows, size, 0.98))
+        home = np.zeros(size, np.int64)
+        home[row[lives]] = cell[lives]
+        asked = np.arange(0, size, 20)
+        near = [np.flatnonzero(rows @ rows[k] >= 0.98) for k in asked]
+        met = [np.isin(home[found], cell[row == k]).sum() for k, found in zip(asked, near)]
+        assert sum(map(len, near)) > 1.5 * len(asked) and sum(met) >= 0.99 * sum(map(len, near))
+        compared.append(np.bincount(home, minlength=cell.max() + 1)[cell].sum() / size**2)
+    assert compared[1] < 0.7 * compared[0] < 0.05  # even without clusters, a vector meets a smaller share as more are added
