@@ -26,7 +26,6 @@ PRIOR_WORDS = 1000.0
 LEAST_Z = 4.0
 """A word counts as toxic if toxic documents use it that many deviations (of a Poisson count) more than others."""
 WORD_COST = 0.5
-MOST_WORDS = 50_000
 
 
 @dataclass
@@ -109,7 +108,7 @@ def fit_toxic_words(texts: DataFrame) -> ToxicWords:
     usual = F.col("all") * (bad_total / max(total, 1))
     surprise = F.sqrt(2 * (F.col("bad") * F.log(F.col("bad") / usual) - F.col("bad") + usual))
     scored = used.where((F.col("bad") >= 3) & (F.col("bad") > usual)).select("word", gain.alias("gain"), surprise.alias("z"), (good / (total - bad_total + PRIOR_WORDS)).alias("rate"))
-    rows = scored.where(F.col("z") >= LEAST_Z).orderBy(F.desc("z"), "word").limit(MOST_WORDS).collect()
+    rows = scored.where(F.col("z") >= LEAST_Z).collect()
     used.unpersist()
     rows.sort(key=lambda r: r["word"] % (1 << 64))
     gains = np.array([r["gain"] for r in rows])
