@@ -1,9 +1,9 @@
 """Cleaning the raw feed: one row per review, invalid scores set aside.
 
 The feed can deliver the same review (same ``review_id``) more than once as an
-exact copy.  Copies are collapsed with a keyed aggregate, which Spark combines
-map-side before the shuffle, so a review delivered many times costs one row in
-the exchange per map task.
+exact copy.  Only the ids are counted across the whole feed.  The ids that repeat
+are few and are broadcast to the rows, so the review texts are neither shuffled
+nor sorted.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens import schema as S
+from revlens.operators.joins import attach, small_side
 
 SCORE_MIN = 2.5
 SCORE_MAX = 10.0
@@ -23,8 +24,16 @@ OUT_OF_RANGE = "score_out_of_range"
 
 
 def drop_copies(df: DataFrame, key: str = S.REVIEW_ID) -> DataFrame:
-    """Keep one row per ``key``; rows sharing a key are identical copies."""
-    return df.dropDuplicates([key])
+    """Keep one row per ``key``; rows sharing a key are identical copies.
+
+    ``df`` reads parquet files: of the copies of a row, the one that comes first in them is kept.
+    """
+    same_key = F.col(key).eqNullSafe(F.col("_key"))
+    rows = df.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_place"))
+    repeated = small_side(df.groupBy(F.col(key).alias("_key")).count().where("count > 1").select("_key"))
+    first = rows.join(repeated, same_key).groupBy("_key").agg(F.min("_place").alias("_first"))
+    kept = F.col("_first").isNull() | (F.col("_place") == F.col("_first"))
+    return attach(rows, first, same_key).where(kept).select(*df.columns)
 
 
 def score_problem(score: Column) -> Column:

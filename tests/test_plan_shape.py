@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from revlens import schema as S
+from revlens.operators import cleaning
 from revlens.operators.enrich import enrich
 from revlens.operators import recommend as recommend_operator
 from revlens.operators.splits import coverage_flags, holdout_split
@@ -10,6 +12,19 @@ from revlens.plans.reviews import COVERAGE_KEYS, ReviewTables
 from tests.conftest import data_dir
 
 
+def test_copies_are_dropped_without_moving_the_texts(spark, tmp_path):
+    # Made-up reviews: 3 comes again in the same file, 5 and one without an id in a later one.
+    for part, ids in enumerate([[1, 3, 3, 5, None], [7, 5, None, 9], [5, 11]]):
+        rows = [tuple({"review_id": i, "negative_review": f"text {i}", "reviewer_score": 8.0}.get(c) for c in S.FEED_COLUMNS) for i in ids]
+        spark.createDataFrame(rows, S.FEED_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/part={part}")
+    feed = spark.read.schema(S.FEED_SCHEMA).parquet(*[f"{tmp_path}/part={part}" for part in range(3)])
+    checked = cleaning.check_reviews(feed)
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "Sort" not in plan
+    found = [(r["review_id"], r["negative_review"]) for r in checked.collect()]
+    assert sorted(found, key=str) == sorted([(i, f"text {i}") for i in (None, 1, 3, 5, 7, 9, 11)], key=str)
+
+
 def test_prepared_rows_stay_in_place(spark):
     rt = ReviewTables.of(spark, data_dir("sf0.01"))
     clean = rt.clean
