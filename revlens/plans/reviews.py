@@ -30,6 +30,12 @@ COVERAGE_KEYS = {
     "missing_nationality": S.NATIONALITY,
 }
 
+# What the prepared table is made from: everything about a review but its texts and word counts.
+SOURCE_COLUMNS = [
+    S.REVIEW_ID, S.HOTEL_NAME, S.HOTEL_ADDRESS, S.NATIONALITY, S.ACTIVITY, S.STORED_TOTAL, S.SCORE, S.REVIEW_DATE, S.DAYS_SINCE, S.TAGS,
+    S.INGESTED_AT,
+]
+
 # Columns of the prepared modelling table.
 PREPARED_COLUMNS = [
     S.REVIEW_ID,
@@ -49,6 +55,9 @@ PREPARED_COLUMNS = [
     S.INGESTED_AT,
 ]
 
+# Rows are not dealt anew on the way from the feed to these tables, so a feed in a few large files would leave later jobs with a few tasks.
+ROW_GROUP_BYTES = 8 << 20
+
 _lock = threading.Lock()
 _registry: dict[tuple[str, str], tuple[tuple, "ReviewTables"]] = {}
 
@@ -80,7 +89,7 @@ class ReviewTables:
         """The table ``name``, written by the first caller while others wait; its files stay as they are."""
         with self.lock:
             if name not in self.cache:
-                self.cache[name] = stage(build(), f"{self.root}/{name}")
+                self.cache[name] = stage(build(), f"{self.root}/{name}", row_group_bytes=ROW_GROUP_BYTES)
             return self.cache[name]
 
     # Raw inputs -----------------------------------------------------------
@@ -125,12 +134,13 @@ class ReviewTables:
 
         ``drawn_split`` is the split as sampled; ``split`` turns holdout rows
         whose hotel, activity level or nationality is unseen in train into
-        ``dropped``.
+        ``dropped``.  The table is made without the review texts, so jobs that need only
+        this table neither read nor write them.
         """
         return self.once("prepared", self._prepare)
 
     def _prepare(self) -> DataFrame:
-        clean = self.clean
+        clean = self.once("clean_without_texts", lambda: cleaning.clean_rows(cleaning.check_reviews(self.feed().select(*SOURCE_COLUMNS))))
         drawn = clean.withColumn("drawn_split", holdout_split(clean))
         enriched = enrich(drawn, self.patterns(), self.overrides(), self.gazetteer())
         seen = drawn.select("drawn_split", *COVERAGE_KEYS.values())

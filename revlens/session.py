@@ -45,9 +45,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/revlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as parquet to ``path`` (replacing it) and return the table read back."""
+def stage(df: DataFrame, path: str, partition_by: list[str] | None = None, row_group_bytes: int | None = None) -> DataFrame:
+    """Write ``df`` as parquet to ``path`` (replacing it) and return the table read back.
+
+    A row group is read by one task; ``row_group_bytes`` makes them smaller than usual.
+    """
     writer = df.write.mode("overwrite")
+    if row_group_bytes:
+        writer = writer.option("parquet.block.size", row_group_bytes)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

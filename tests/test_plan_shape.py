@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+
 from revlens import schema as S
 from revlens.operators import cleaning
 from revlens.operators.enrich import enrich
@@ -9,7 +12,7 @@ from revlens.operators import recommend as recommend_operator
 from revlens.operators.splits import coverage_flags, holdout_split
 from revlens.plans import hotels, leaderboard, models, quality
 from revlens.plans.reviews import COVERAGE_KEYS, ReviewTables
-from tests.conftest import data_dir
+from tests.conftest import TABLES, data_dir
 
 
 def test_copies_are_dropped_without_moving_the_texts(spark, tmp_path):
@@ -38,6 +41,15 @@ def test_prepared_rows_stay_in_place(spark):
     assert plan.count("BroadcastHashJoin") == 5
 
 
+def test_models_without_texts_write_none(spark, tmp_path):
+    for name in TABLES:
+        shutil.copy(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), tmp_path)
+    assert models.hotel_effect(spark, str(tmp_path)).count() > 0
+    written = spark.read.option("mergeSchema", True).parquet(*[t.inputFiles()[0] for t in ReviewTables.of(spark, str(tmp_path)).cache.values()])
+    assert S.HOTEL_NAME in written.columns
+    assert S.NEGATIVE_REVIEW not in written.columns and "positive_review" not in written.columns
+
+
 def test_penalties_cost_no_rows(spark):
     grid = models.effect_grid(ReviewTables.of(spark, data_dir("sf0.01")))
     table = grid.tables[tuple(models.FIVE_KEY)]
