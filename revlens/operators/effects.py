@@ -36,6 +36,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import combinations
+from uuid import uuid4
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -193,7 +194,7 @@ class EffectGrid:
         )
         known = F.coalesce("sums", F.transform("n_train", lambda n: F.lit(0.0)))
         table = base.withColumn("sums", known).select(LEVEL, "n_train", F.transform(settings, effect).alias("effects"))
-        return stage(table, f"{self.path}/effects_{'_'.join(map(str, prefix))}")
+        return stage(table, f"{self.path}/effects_{'_'.join(map(str, prefix))}-{uuid4().hex[:12]}")
 
 
 def fit_effect_grid(
